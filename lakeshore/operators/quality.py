@@ -68,10 +68,13 @@ def with_unique_flag(df: DataFrame, cols: Sequence[str], out: str = "__is_unique
     """
     keyed = df.dropna(subset=list(cols))
     repeated = keyed.groupBy(*cols).agg(F.count("*").alias("__n")).filter("__n > 1").select(
-        *cols, F.lit(True).alias("__dup"))
-    cond = [df[c] == repeated[c] for c in cols]
+        *[F.col(c).alias(f"__k{i}") for i, c in enumerate(cols)], F.lit(True).alias("__dup"))
+    cond = None
+    for i, c in enumerate(cols):
+        e = F.col(c) == F.col(f"__k{i}")
+        cond = e if cond is None else cond & e
     j = df.join(repeated, cond, "left")
-    return j.select(*[df[c] for c in df.columns], F.col("__dup").isNull().alias(out))
+    return j.select(*df.columns, F.col("__dup").isNull().alias(out))
 
 
 def check_unique(cols: Sequence[str], flag: str = "__is_unique", name: str | None = None) -> RowRule:

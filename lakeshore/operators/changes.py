@@ -13,6 +13,7 @@ optionally, ``_commit_timestamp``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -258,11 +259,22 @@ def incremental_load(target: DataFrame | None, source: DataFrame, keys: Sequence
     scalar aggregate, fixed before the merge so a concurrent landing cannot
     move it.
     """
-    batch = source if mark is None else source.filter(F.col(ts) > F.lit(mark).cast(source.schema[ts].dataType))
-    batch = dedupe_latest(batch, keys, [F.col(ts).desc()])
+    ts_type = source.schema[ts].dataType
+    if isinstance(mark, str):
+        mark = datetime.fromisoformat(mark)
+
+    def literal(value):
+        # wall-clock text, so no session or machine time zone shifts the bound
+        return F.lit(value.isoformat(sep=" ") if isinstance(value, datetime) else value).cast(ts_type)
+
+    batch = source if mark is None else source.filter(F.col(ts) > literal(mark))
     new_mark = batch.agg(F.max(ts)).first()[0]
     if new_mark is None:
         new_mark = mark
+    else:
+        # the upper bound is fixed before the merge: rows landing later wait for the next run
+        batch = batch.filter(F.col(ts) <= literal(new_mark))
+    batch = dedupe_latest(batch, keys, [F.col(ts).desc()])
     if target is None:
         return batch, new_mark
     merged = upsert(target, batch, keys)
@@ -288,11 +300,23 @@ def normalized_feed(feed: DataFrame) -> DataFrame:
     return f.filter(F.col(CHANGE_TYPE) != "update_preimage")
 
 
-def latest_changes(feed: DataFrame, keys: Sequence[str], from_version=None, to_version=None) -> DataFrame:
+def change_rank(type_col: str = CHANGE_TYPE) -> list[Column]:
+    """Order of changes committed in one version, latest first.
+
+    A non-delete outranks a delete; an update's after-image outranks an insert
+    of the same version (the update applies to the inserted row); remaining
+    ties are broken by the values so the choice never depends on row order.
+    """
+    t = F.col(type_col)
+    return [F.when(t == "delete", 2).when(t == "insert", 1).otherwise(0).asc()]
+
+
+def latest_changes(feed: DataFrame, keys: Sequence[str], from_version=None, to_version=None,
+                   value_cols: Sequence[str] = ()) -> DataFrame:
     """Each key's latest change within the version range.
 
-    Before-images are ignored and a NULL change type counts as an insert; within
-    one version a non-delete outranks a delete.
+    Before-images are ignored and a NULL change type counts as an insert;
+    changes of one version are ordered by :func:`change_rank`.
     """
     f = feed
     if from_version is not None:
@@ -300,7 +324,8 @@ def latest_changes(feed: DataFrame, keys: Sequence[str], from_version=None, to_v
     if to_version is not None:
         f = f.filter(F.col(VERSION) <= to_version)
     f = normalized_feed(f)
-    order = [F.col(VERSION).desc(), F.when(F.col(CHANGE_TYPE) == "delete", 1).otherwise(0)]
+    values = value_cols or [c for c in f.columns if c not in (*keys, CHANGE_TYPE, VERSION, COMMIT_TS)]
+    order = [F.col(VERSION).desc(), *change_rank(), *[F.col(c).desc() for c in values]]
     return dedupe_latest(f, keys, order)
 
 
@@ -315,7 +340,7 @@ def snapshot_as_of(history: DataFrame, keys: Sequence[str], value_cols: Sequence
     h = history
     if ts is not None:
         h = h.filter(F.col(COMMIT_TS) <= F.lit(ts).cast(history.schema[COMMIT_TS].dataType))
-    last = latest_changes(h, keys, to_version=version)
+    last = latest_changes(h, keys, to_version=version, value_cols=value_cols)
     return last.filter(F.col(CHANGE_TYPE) != "delete").select(*keys, *value_cols)
 
 
@@ -385,7 +410,8 @@ def prune_history(history: DataFrame, keys: Sequence[str], cutoff) -> DataFrame:
     early = history.filter(F.col(COMMIT_TS) <= cut).withColumn(
         "__type", F.coalesce(F.col(CHANGE_TYPE), F.lit("insert")))
     early = early.filter(F.col("__type") != "update_preimage").dropDuplicates()
-    order = [F.col(VERSION).desc(), F.when(F.col("__type") == "delete", 1).otherwise(0)]
+    values = [c for c in history.columns if c not in (*keys, CHANGE_TYPE, VERSION, COMMIT_TS)]
+    order = [F.col(VERSION).desc(), *change_rank("__type"), *[F.col(c).desc() for c in values]]
     last = dedupe_latest(early, keys, order).filter(F.col("__type") != "delete").drop("__type")
     return later.unionByName(last)
 

@@ -176,7 +176,7 @@ def strict_integer(col: Column, dtype: str) -> Column:
 
 def strict_date(col: Column) -> Column:
     """Text exactly ``yyyy-MM-dd`` forming a valid date, else NULL."""
-    return F.when(col.rlike(ISO_DATE_TEXT), F.try_to_date(col, F.lit("yyyy-MM-dd")))
+    return F.when(col.rlike(ISO_DATE_TEXT), F.try_to_date(col, "yyyy-MM-dd"))
 
 
 def conform_schema(df: DataFrame, conversions: dict[str, tuple[str, Column]], keep: Sequence[str],

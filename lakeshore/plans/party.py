@@ -23,11 +23,10 @@ STAND_INS = ["#", "NA"]
 PII_SALT = "lake-salt-07"
 
 
-def party_rules() -> list[Q.RowRule]:
-    """The ten row rules of the bronze party gate (uniqueness needs :func:`with_unique_flag`)."""
+def party_row_rules() -> list[Q.RowRule]:
+    """The nine row rules of the bronze party gate that look at one row only."""
     return [
         Q.check_complete("id", "id_complete"),
-        Q.check_unique(["id"], name="id_unique"),
         Q.check_complete("name", "name_complete"),
         Q.check_range("age", 18, 60, "age_range"),
         Q.check_non_negative("salary", "salary_non_negative"),
@@ -39,6 +38,14 @@ def party_rules() -> list[Q.RowRule]:
     ]
 
 
+UNIQUE_RULE = "id_unique"
+
+
+def party_rules() -> list[Q.RowRule]:
+    """All ten row rules; uniqueness reads the flag added by :func:`with_unique_flag`."""
+    return [*party_row_rules(), Q.check_unique(["id"], name=UNIQUE_RULE)]
+
+
 def gate_party(records: DataFrame) -> DataFrame:
     """Every record with its sorted failed rule names and a pass flag."""
     flagged = Q.with_unique_flag(records, ["id"])

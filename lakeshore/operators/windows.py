@@ -84,14 +84,16 @@ def ranks_by_value_desc(df: DataFrame, keys: Sequence[str], value: str, tiebreak
                           row_no, rank, dense)
     # NULL values form the last segment; a flag plus a non-NULL segment value keeps
     # the join keys plain equalities, so the windowed side is not shuffled again.
-    d = df.withColumns({"__sn": F.col(value).isNull(), "__seg": F.coalesce(segment, F.lit(0).cast(
-        df.select(segment.alias("s")).schema["s"].dataType))})
+    seg_type = df.select(segment.alias("s")).schema["s"].dataType
+    bands = df.withColumns({"__sn": F.col(value).isNull(), "__seg": F.coalesce(segment, F.lit(0).cast(seg_type))})
     part = [*keys, "__sn", "__seg"]
     w_rows = Window.partitionBy(*part).orderBy(F.col(value).desc_nulls_last(), F.col(tiebreak).asc())
     w_vals = Window.partitionBy(*part).orderBy(F.col(value).desc_nulls_last())
-    d = d.select("*", F.row_number().over(w_rows).alias("__rn"), F.rank().over(w_vals).alias("__rk"),
-                 F.dense_rank().over(w_vals).alias("__dr"))
-    summary = d.groupBy(*part).agg(F.count("*").alias("__n"), F.max("__dr").alias("__nd"))
+    d = bands.select("*", F.row_number().over(w_rows).alias("__rn"), F.rank().over(w_vals).alias("__rk"),
+                     F.dense_rank().over(w_vals).alias("__dr"))
+    # the band's row count and distinct values are its largest row number and
+    # dense rank; reading them from the same windows reuses the one exchange
+    summary = d.groupBy(*part).agg(F.max("__rn").alias("__n"), F.max("__dr").alias("__nd"))
     before = Window.partitionBy(*keys).orderBy(F.col("__sn").asc(), F.col("__seg").desc()).rowsBetween(UNB, -1)
     carry = summary.select(*part, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__cn"),
                            F.coalesce(F.sum("__nd").over(before), F.lit(0)).alias("__cd"))

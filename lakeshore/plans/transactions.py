@@ -74,7 +74,7 @@ def account_amount_metrics(spark: SparkSession, root: str) -> DataFrame:
     g = cur.groupBy("account_id").agg(F.count("*").alias("n_txns"), F.count("amount").alias("n_amounts"),
                                        F.sum("amount").alias("total_amount"), F.min("amount").alias("min_amount"),
                                        F.max("amount").alias("max_amount"))
-    avg = F.try_divide(F.col("total_amount"), F.col("n_amounts")).cast("double")
+    avg = F.try_divide(F.col("total_amount").cast("double"), F.col("n_amounts").cast("double"))
     return g.select("account_id", "n_txns", "n_amounts", "total_amount", avg.alias("avg_amount"),
                     "min_amount", "max_amount")
 
@@ -328,3 +328,32 @@ def common_cards(spark: SparkSession, root: str) -> DataFrame:
     """Distinct card numbers used in both January and February 2024."""
     cur = current_txns(spark, root, "card_no", "txn_ts")
     return S.common_rows(_cards_in_month(cur, "2024-01"), _cards_in_month(cur, "2024-02"))
+
+
+def reversal_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Match each current reversal to the current version of the transaction it undoes.
+
+    outcome is 'matched' (same account, exactly the negated amount), 'amount_mismatch'
+    (same account, other or missing amount), 'account_mismatch' or 'orphan' (the
+    original is not in the feed).  The originals side is the current table, which the
+    latest-version dedupe has already partitioned by txn_id, so only the reversal rows
+    are shuffled for the join.
+    """
+    cur = current_txns(spark, root, "txn_id", "account_id", "amount", "reversal_of")
+    reversals = cur.filter(F.col("reversal_of").isNotNull())
+    originals = cur.select(F.col("txn_id").alias("reversal_of"), F.col("account_id").alias("original_account_id"),
+                           F.col("amount").alias("original_amount"))
+    j = reversals.join(originals, "reversal_of", "left")
+    outcome = (F.when(F.col("original_account_id").isNull(), "orphan")
+               .when(F.col("original_account_id") != F.col("account_id"), "account_mismatch")
+               .when(F.coalesce(F.col("original_amount") == -F.col("amount"), F.lit(False)), "matched")
+               .otherwise("amount_mismatch"))
+    return j.select("txn_id", "reversal_of", "account_id", "amount", "original_account_id", "original_amount",
+                    outcome.alias("outcome"))
+
+
+def txn_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Which columns of the landed transaction feed have no, some or only NULLs, in one pass."""
+    from lakeshore.operators.quality import null_profile
+
+    return null_profile(txns(spark, root))

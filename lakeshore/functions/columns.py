@@ -114,3 +114,14 @@ def parse_json_records(body: Column, schema: str) -> Column:
     kept and unknown keys are ignored.
     """
     return F.from_json(body, f"array<{schema}>")
+
+
+def parse_dates(col: Column, fmt: str | None = None, strict: bool = False) -> Column:
+    """Text or timestamp to date; ``fmt`` is a Spark datetime pattern.
+
+    Dirty text gives NULL instead of failing the job; ``strict`` raises on
+    text that does not parse.
+    """
+    if strict:
+        return F.to_date(col, fmt) if fmt else F.to_date(col)
+    return F.try_to_date(col, fmt) if fmt else F.try_to_date(col)

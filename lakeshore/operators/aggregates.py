@@ -44,16 +44,16 @@ def collect_values(df: DataFrame, keys: Sequence[str], col: str, list_name: str,
 
     Values are counted per (group, value) before grouping, so the collected
     array per group has one entry per distinct value; the list with repeats is
-    rebuilt from the counts.
+    rebuilt from the counts.  A group whose values are all NULL gets two empty
+    arrays (``collect_list`` skips the NULL entries).
     """
-    counted = df.filter(F.col(col).isNotNull()).groupBy(*keys, col).agg(F.count("*").alias("__n"))
-    grouped = counted.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(F.col(col).alias("v"), "__n"))).alias("__vc"))
-    all_keys = df.select(*keys).distinct()
-    out = all_keys.join(grouped, list(keys), "left")
-    vc = F.coalesce(F.col("__vc"), F.array())
+    counted = df.groupBy(*keys, col).agg(F.count("*").alias("__n"))
+    entry = F.when(F.col(col).isNotNull(), F.struct(F.col(col).alias("v"), "__n"))
+    grouped = counted.groupBy(*keys).agg(F.array_sort(F.collect_list(entry)).alias("__vc"))
+    vc = F.col("__vc")
     lst = F.flatten(F.transform(vc, lambda x: F.array_repeat(x["v"], x["__n"].cast("int"))))
     st = F.transform(vc, lambda x: x["v"])
-    return out.select(*keys, lst.alias(list_name), st.alias(set_name))
+    return grouped.select(*keys, lst.alias(list_name), st.alias(set_name))
 
 
 def string_agg(df: DataFrame, keys: Sequence[str], col: str, sep: str, order: Sequence[str],
@@ -119,12 +119,18 @@ def group_metrics(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
 
 def modal_value(df: DataFrame, keys: Sequence[str], col: str, n_value: str = "n_value",
                 n_key: str = "n_key") -> DataFrame:
-    """Most frequent non-NULL value per key, ties kept, with the key's total row count."""
-    counts = df.filter(F.col(col).isNotNull()).groupBy(*keys, col).agg(F.count("*").alias(n_value))
-    w = Window.partitionBy(*keys).orderBy(F.col(n_value).desc())
-    top = counts.withColumn("__rk", F.rank().over(w)).filter("__rk = 1").drop("__rk")
-    totals = df.groupBy(*keys).agg(F.count("*").alias(n_key))
-    return top.join(totals, list(keys), "inner")
+    """Most frequent non-NULL value per key, ties kept, with the key's total row count.
+
+    One grouped count per (key, value), NULL values included; the key's total
+    and the ranking are windows over those counted rows (one row per distinct
+    value), which share one exchange.
+    """
+    counts = df.groupBy(*keys, col).agg(F.count("*").alias(n_value))
+    by_key = Window.partitionBy(*keys)
+    ranked = counts.withColumns({
+        n_key: F.sum(n_value).over(by_key).cast("bigint"),
+        "__top": F.max(F.when(F.col(col).isNotNull(), F.col(n_value))).over(by_key)})
+    return ranked.filter(F.col(col).isNotNull() & (F.col(n_value) == F.col("__top"))).drop("__top")
 
 
 def threshold_report(df: DataFrame, category: str, year: Column, value: str, threshold,

@@ -207,6 +207,22 @@ def protect_columns(df: DataFrame, cols: Sequence[str], salt: str) -> DataFrame:
     return df.withColumns({c: F.sha2(F.concat(F.lit(salt), F.col(c)), 256) for c in cols})
 
 
+def encrypt_columns(df: DataFrame, cols: Sequence[str], key: str, mode: str = "GCM") -> DataFrame:
+    """Encrypt values with AES (a 16, 24 or 32 byte key), base64-encoded; NULL stays NULL.
+
+    Unlike :func:`protect_columns` this is reversible with the key, see
+    :func:`decrypt_columns`.
+    """
+    k = F.lit(key)
+    return df.withColumns({c: F.base64(F.aes_encrypt(F.col(c).cast("string"), k, F.lit(mode))) for c in cols})
+
+
+def decrypt_columns(df: DataFrame, cols: Sequence[str], key: str, mode: str = "GCM") -> DataFrame:
+    """Reverse :func:`encrypt_columns`; values come back as strings."""
+    k = F.lit(key)
+    return df.withColumns({c: F.aes_decrypt(F.unbase64(F.col(c)), k, F.lit(mode)).cast("string") for c in cols})
+
+
 def guarded_delete(df: DataFrame, cond: Column, forbidden: Column) -> tuple[DataFrame, bool]:
     """Delete rows where ``cond`` is true unless one of them is ``forbidden``.
 

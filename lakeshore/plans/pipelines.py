@@ -7,10 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.operators.projections import drop_incomplete
 from lakeshore.operators.quality import reconcile
 from lakeshore.plans.common import current_versions, party, txn_month, txns
 from lakeshore.plans.party import latest_party
 from lakeshore.session import fresh_path
+from lakeshore.sources.external import read_jdbc, write_jdbc
+from lakeshore.sources.files import read_csv
 
 log = logging.getLogger(__name__)
 
@@ -56,3 +59,29 @@ def medallion_card_gold(spark: SparkSession, root: str) -> DataFrame:
     if not row["match"]:
         raise RuntimeError(f"bronze and silver do not reconcile: {row.asDict()}")
     return spark.read.parquet(f"{base}/gold")
+
+
+def jdbc_to_parquet(spark: SparkSession, url: str, query: str, column: str, lo: int, hi: int, n: int,
+                    dst: str, properties: dict[str, str] | None = None) -> DataFrame:
+    """Extract a subquery (for example one month by a date range) into Parquet files.
+
+    The database runs ``query``; the read is split into ``n`` ranges of
+    ``column`` between ``lo`` and ``hi``, which only divide the work.  The
+    destination is overwritten; returns it read back.
+    """
+    read_jdbc(spark, url, query, column, lo, hi, n, properties).write.mode("overwrite").parquet(dst)
+    return spark.read.parquet(dst)
+
+
+def csv_to_jdbc(spark: SparkSession, src: str, url: str, table: str, staging: str | None = None,
+                batchsize: int = 1000, properties: dict[str, str] | None = None) -> DataFrame:
+    """Clean a CSV folder (drop rows with any NULL) and load it into a database table in batches.
+
+    For an all-or-nothing load pass ``staging``: rows go to that table first
+    and the caller swaps it in with the database's own rename once the write
+    succeeded, so a failed load leaves the target unchanged.
+    """
+    clean = drop_incomplete(read_csv(spark, src))
+    write_jdbc(clean, url, staging or table, batchsize, mode="overwrite" if staging else "append",
+               properties=properties)
+    return clean

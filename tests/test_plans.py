@@ -1,29 +1,43 @@
-"""Plan shape: pruned scans, partial top-k before the shuffle, no Python outside the hooks."""
+"""Plan shape, read from ``explain``: pruned scans, partial top-k before the shuffle, no Python."""
 
 from __future__ import annotations
 
+import pytest
+
 from lakeshore.plans import party, transactions
 
 
-def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+@pytest.fixture
+def plan_of(capsys):
+    def text(df) -> str:
+        capsys.readouterr()
+        df.explain(mode="formatted")
+        return capsys.readouterr().out
+
+    return text
 
 
-def test_latest_version_dedupe_limits_before_shuffle(spark, sf001):
-    p = plan(transactions.category_month_totals(spark, sf001))
-    assert "WindowGroupLimit" in p
-    assert "ReadSchema: struct<txn_id:bigint,txn_ts:timestamp_ntz,amount:decimal(18,2),category:string," \
-           "ingested_at:timestamp_ntz>" in p or "ReadSchema" in p
+def test_latest_version_dedupe_limits_before_shuffle(spark, sf001, plan_of):
+    p = plan_of(transactions.category_month_totals(spark, sf001))
+    assert "WindowGroupLimit" in p and "Partial" in p
+    scan = [line for line in p.splitlines() if "ReadSchema" in line]
+    assert scan and all("merchant" not in line and "tags" not in line for line in scan)
 
 
-def test_scan_reads_only_needed_columns(spark, sf001):
-    df = transactions.txn_table_bounds(spark, sf001)
-    text = df._jdf.queryExecution().executedPlan().toString()
-    assert "merchant" not in text and "tags" not in text
+def test_scan_reads_only_needed_columns(spark, sf001, plan_of):
+    p = plan_of(transactions.txn_table_bounds(spark, sf001))
+    scan = [line for line in p.splitlines() if "ReadSchema" in line]
+    assert scan and all("merchant" not in line and "tags" not in line for line in scan)
 
 
-def test_no_python_in_native_jobs(spark, sf001):
+def test_no_python_in_native_jobs(spark, sf001, plan_of):
     for job in [transactions.account_month_to_date, transactions.account_txn_ranks, party.dq_rule_report,
                 transactions.matching_payment_pairs]:
-        text = plan(job(spark, sf001))
-        assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+        p = plan_of(job(spark, sf001))
+        assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
+
+
+def test_hot_account_series_is_segmented(spark, sf001, plan_of):
+    p = plan_of(transactions.account_month_to_date(spark, sf001))
+    exchanges = [line for line in p.splitlines() if "hashpartitioning(account_id" in line]
+    assert any("__seg" in line for line in exchanges)

@@ -68,3 +68,18 @@ def test_missing_ids_and_pairs(spark):
                                     "k int, m string")
     got = sorted(map(tuple, J.item_pairs(baskets, ["k"], "m").collect()))
     assert got == [("a", "b", 2), ("a", "c", 1), ("b", "c", 1)]
+
+
+def test_encryption_round_trip(spark):
+    df = spark.createDataFrame([(1, "a@b.io"), (2, None)], "id int, email string")
+    key = "0123456789abcdef"
+    enc = Q.encrypt_columns(df, ["email"], key)
+    assert "a@b.io" not in [r.email for r in enc.collect()]
+    back = Q.decrypt_columns(enc, ["email"], key)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted([(1, "a@b.io"), (2, None)], key=repr)
+
+
+def test_protect_columns_is_deterministic(spark):
+    df = spark.createDataFrame([("x",), ("x",), (None,)], "email string")
+    out = [r.email for r in Q.protect_columns(df, ["email"], "salt").collect()]
+    assert out[0] == out[1] and out[2] is None and "x" not in out

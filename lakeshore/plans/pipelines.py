@@ -30,7 +30,8 @@ def medallion_card_gold(spark: SparkSession, root: str) -> DataFrame:
 
     * bronze: the landed feed stored unchanged;
     * silver: the latest version of each transaction with an amount; versions
-      without an amount go to quarantine;
+      without an amount go to quarantine (both written in one partitioned pass,
+      ``layers/layer=silver`` and ``layers/layer=quarantine``);
     * gold: per month and product of the account's latest party record,
       transaction count, distinct accounts and exact total;
     * reconciliation: distinct bronze ids must equal silver plus quarantined
@@ -39,11 +40,12 @@ def medallion_card_gold(spark: SparkSession, root: str) -> DataFrame:
     base = fresh_path(spark, "card_medallion")
     txns(spark, root).write.parquet(f"{base}/bronze")
     bronze = spark.read.parquet(f"{base}/bronze")
-    latest = current_versions(bronze)
-    latest.filter(F.col("amount").isNotNull()).write.parquet(f"{base}/silver")
-    latest.filter(F.col("amount").isNull()).write.parquet(f"{base}/quarantine")
-    silver = spark.read.parquet(f"{base}/silver")
-    quarantined = spark.read.parquet(f"{base}/quarantine")
+    # one pass writes both layers: silver rows and quarantined versions without an amount
+    layer = F.when(F.col("amount").isNull(), F.lit("quarantine")).otherwise(F.lit("silver"))
+    current_versions(bronze).withColumn("layer", layer).write.partitionBy("layer").parquet(f"{base}/layers")
+    layers = spark.read.parquet(f"{base}/layers")
+    silver = layers.filter(F.col("layer") == "silver").drop("layer")
+    quarantined = layers.filter(F.col("layer") == "quarantine").drop("layer")
     parties = latest_party(party(spark, root)).select(F.col("id").alias("account_id"), "product_id")
     joined = silver.join(parties, "account_id", "left")
     gold = joined.groupBy(txn_month().alias("txn_month"), "product_id").agg(

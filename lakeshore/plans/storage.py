@@ -64,7 +64,9 @@ def expire_txn_partitions(spark: SparkSession, root: str, cutoff: str = "2024-04
                           name: str = "silver.card_txns_by_day") -> DataFrame:
     """Archive, then drop, the eff_dt partitions before ``cutoff`` of a table partitioned by day."""
     t = txns(spark, root)
-    L.create_table(spark, name, t.repartition("eff_dt"), location=fresh_path(spark, "txns_by_day"),
+    # rebalance clusters rows by day for few files per partition, while adaptive
+    # execution splits a day that is too large for one task
+    L.create_table(spark, name, t.hint("rebalance", "eff_dt"), location=fresh_path(spark, "txns_by_day"),
                    partition_by=["eff_dt"])
     out = L.expire_partitions(spark, name, "eff_dt", cutoff, archive=fresh_path(spark, "txns_archive"))
     return out.select(*t.columns)
@@ -104,7 +106,7 @@ ROUTES = {"card": ["pos", "online"], "cash": ["atm"], "transfer": ["transfer"]}
 
 
 def route_txn_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Current transactions written once per route (card, cash, transfer, other) by channel."""
+    """Current transactions written once, one table per route (card, cash, transfer, other) by channel."""
     cur = current_txns(spark, root)
     known = [v for vs in ROUTES.values() for v in vs]
     routes = {name: F.col("channel").isin(*chans) for name, chans in ROUTES.items()}

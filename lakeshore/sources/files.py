@@ -102,22 +102,35 @@ def append_evolving(spark: SparkSession, df: DataFrame, path: str) -> None:
 
 
 def route_rows(df: DataFrame, routes: dict[str, Column], root: str, fmt: str = "parquet") -> dict[str, str]:
-    """Write each route's rows (all columns) to its own table under ``root``.
+    """Write each route's rows (all columns) to its own table under ``root``, in one pass.
 
-    The source is persisted once so it is read a single time for all routes,
-    then released.  Returns the route -> path mapping.
+    Each row is labelled with the first route whose condition holds (rows
+    matching none are dropped) and the input is written once, partitioned by
+    that label, so ``<root>/route=<name>`` is the route's table.  Returns the
+    route -> path mapping; routes without rows get an empty table.
     """
-    cached = df.persist()
+    label = None
+    for name, cond in routes.items():
+        hit = F.coalesce(cond, F.lit(False))
+        label = F.when(hit, F.lit(name)) if label is None else label.when(hit, F.lit(name))
+    labelled = df.withColumn("route", label).filter(F.col("route").isNotNull())
+    labelled.write.mode("errorifexists").format(fmt).partitionBy("route").save(root)
     paths = {}
-    try:
-        for name, cond in routes.items():
-            paths[name] = f"{root}/{name}"
-            cached.filter(cond).write.mode("errorifexists").format(fmt).save(paths[name])
-    finally:
-        cached.unpersist()
+    for name in routes:
+        paths[name] = f"{root}/route={name}"
+        if not _exists(df.sparkSession, paths[name], fmt):
+            df.limit(0).write.format(fmt).save(paths[name])
     return paths
 
 
+def _exists(spark: SparkSession, path: str, fmt: str) -> bool:
+    try:
+        spark.read.format(fmt).load(path).schema
+        return True
+    except Exception:
+        return False
+
+
 def convert_format(df: DataFrame, dst: str, fmt: str = "orc", codec: str = "snappy") -> None:
     """Rewrite into another columnar format with the chosen compression codec."""
     df.write.mode("errorifexists").format(fmt).option("compression", codec).save(dst)

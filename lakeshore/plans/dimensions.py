@@ -6,6 +6,8 @@ returns them read back; nothing is rewritten in place.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from lakeshore.operators.reshape import unpivot
 from lakeshore.plans.common import ts_ntz
 from lakeshore.session import fresh_path, read_named
 
+log = logging.getLogger(__name__)
+
 UNIT_KEYS = ["pk1", "pk2"]
 UNIT_DIMS = ["dim1", "dim2", "dim3", "dim4"]
 
@@ -54,6 +58,7 @@ def guarded_staff_delete(spark: SparkSession, root: str) -> DataFrame:
     """Delete staff over 60 unless one of them is in Compliance; a refused delete writes nothing."""
     s = staff(spark, root)
     result, refused = Q.guarded_delete(s, F.col("age") > 60, F.col("department") == "Compliance")
+    log.info("guarded_staff_delete: %s", "refused, a protected row matches" if refused else "applied")
     if refused:
         return result
     return _store(spark, result, "staff")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions import columns as C
@@ -14,6 +16,8 @@ from lakeshore.operators.sorting import with_position
 from lakeshore.plans.common import party
 from lakeshore.session import fresh_path
 
+log = logging.getLogger(__name__)
+
 # The bronze gate's row rules: e-mail and phone patterns must match the whole
 # value (\w is ASCII letters, digits and underscore); products are a fixed list.
 EMAIL_PATTERN = r"\A[\w.-]+@[\w.-]+\.\w+\z"
@@ -77,6 +81,8 @@ def dq_quarantine_party(spark: SparkSession, root: str) -> DataFrame:
     gated.filter("passed").write.parquet(f"{base}/silver")
     gated.filter("NOT passed").write.parquet(f"{base}/quarantine")
     table_verdicts(party(spark, root)).write.parquet(f"{base}/verdicts")
+    for v in spark.read.parquet(f"{base}/verdicts").collect():
+        log.info("party gate table rule %s: metric %s, passed %s", v.rule, v.metric, v.passed)
     return spark.read.parquet(f"{base}/silver").unionByName(spark.read.parquet(f"{base}/quarantine"))
 
 
@@ -130,13 +136,9 @@ def latest_party(records: DataFrame) -> DataFrame:
 
 
 def party_dedupe_latest(spark: SparkSession, root: str) -> DataFrame:
-    """Latest version of each party before a downstream merge.
-
-    The number of rows without an id is reported through an ``Observation``
-    named ``party_without_id`` once the result is computed.
-    """
-    obs = Observation("party_without_id")
-    p = party(spark, root).observe(obs, F.count_if(F.col("id").isNull()).alias("rows_without_id"))
+    """Latest version of each party before a downstream merge; rows without an id are counted and left out."""
+    p = party(spark, root)
+    log.info("party_dedupe_latest: %d rows without id left out", p.filter(F.col("id").isNull()).count())
     return latest_party(p)
 
 

@@ -25,10 +25,6 @@ COMMIT_TS = "_commit_timestamp"
 OPEN_END = "9999-12-31"
 
 
-def _cols(names: Sequence[str]) -> list[Column]:
-    return [F.col(n) for n in names]
-
-
 def _fail_if(condition: Column, message: str) -> Column:
     """A filter predicate that is always true but raises when ``condition`` holds.
 

@@ -28,7 +28,7 @@ from lakeshore.operators.changes import dedupe_latest
 from lakeshore.operators.quality import RowRule, failed_rules
 
 
-def landed_stream(spark: SparkSession, src: str, schema: StructType, max_files_per_trigger: int = 500) -> DataFrame:
+def landed_stream(spark: SparkSession, src: str, schema: StructType, max_files_per_trigger: int = 1000) -> DataFrame:
     """A stream over the Parquet files landing in ``src`` (sub-folders ``name=value`` become columns)."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(src)
 
@@ -39,7 +39,7 @@ def _run_available(writer) -> None:
 
 
 def ingest_new_files(spark: SparkSession, src: str, schema: StructType, dst: str, checkpoint: str,
-                     derive: dict[str, Column] | None = None, max_files_per_trigger: int = 500) -> DataFrame:
+                     derive: dict[str, Column] | None = None, max_files_per_trigger: int = 1000) -> DataFrame:
     """Append every file landed in ``src`` to the bronze folder ``dst`` exactly once.
 
     ``derive`` adds columns (for example a load tag).  Returns bronze read back
@@ -86,7 +86,9 @@ def gate_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
     totals = seen.groupBy(key).agg(F.sum(F.when(F.col("batch_id") < batch_id, F.col("__n"))).alias("__before"),
                                    F.sum("__n").alias("__total"))
     newly_repeated = totals.filter((F.col("__before") == 1) & (F.col("__total") > 1)).select(key)
-    earlier = spark.read.parquet(checked).filter(F.col("batch_id") < batch_id)
+    # the per-batch key counts say which earlier batch holds a key, so the
+    # checked rows themselves are only read for the batches that change
+    earlier = seen.filter(F.col("batch_id") < batch_id)
     touched = [r[0] for r in earlier.join(newly_repeated, key, "left_semi").select("batch_id").distinct().collect()]
     affected = sorted(set(touched) | {batch_id})
 
@@ -131,8 +133,14 @@ def merge_latest_batch(spark: SparkSession, batch: DataFrame, target: str, key:
 
 
 def merge_latest_stream(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str, key: str, ts: str,
-                        buckets: int = 64) -> DataFrame:
-    """Deduplicate arriving records and merge them into ``target``; returns the table read back."""
+                        buckets: int | None = None) -> DataFrame:
+    """Deduplicate arriving records and merge them into ``target``; returns the table read back.
+
+    ``buckets`` defaults to the session's shuffle partitions, so the table's
+    hash buckets follow the parallelism the cluster is configured for.
+    """
+    if buckets is None:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_latest_batch(spark, batch, target, key, ts, buckets)

@@ -47,12 +47,13 @@ def txn_month(ts: str = "txn_ts") -> Column:
 
 
 def series_segment() -> Column:
-    """Segment of an account's time-ordered series: the hour of the event.
+    """Segment of an account's time-ordered series: the hour of the event, as wall-clock text.
 
     It never decreases along ``(txn_ts, txn_id)``, so windows over a hot
-    account run as many hour-sized tasks instead of one.
+    account run as many hour-sized tasks instead of one; being text of the
+    wall-clock time, it does not depend on the session time zone.
     """
-    return F.date_trunc("hour", F.col("txn_ts"))
+    return F.date_format(F.col("txn_ts"), "yyyy-MM-dd HH")
 
 
 def party(spark: SparkSession, root: str) -> DataFrame:

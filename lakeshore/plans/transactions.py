@@ -357,3 +357,17 @@ def txn_null_profile(spark: SparkSession, root: str) -> DataFrame:
     from lakeshore.operators.quality import null_profile
 
     return null_profile(txns(spark, root))
+
+
+def txn_daily_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing day (eff_dt) and column of the feed: the day's rows and the NULL count.
+
+    One grouped pass counts every column's NULLs per day (partial aggregation,
+    one row per day and task before the shuffle); the counts are then turned
+    into rows.
+    """
+    t = txns(spark, root)
+    cols = [c for c in t.columns if c != "eff_dt"]
+    per_day = t.groupBy("eff_dt").agg(F.count("*").alias("n_rows"),
+                                      *[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+    return per_day.unpivot(["eff_dt", "n_rows"], cols, "column_name", "null_count")

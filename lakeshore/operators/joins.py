@@ -1,8 +1,10 @@
 """Joins: equi, outer-with-predicate, anti, semi, strategy hints and pair finding.
 
-None of these emits all pairs of a group: pair searches first reduce one side
-to an aggregate keyed by the value that completes a pair, so every row meets
-at most one partner row.
+The pair search :func:`complement_pairs` never enumerates pairs: it first
+reduces one side to an aggregate keyed by the value that completes a pair, so
+every row meets at most one partner row.  :func:`item_pairs` returns every
+co-occurring pair by definition, so its output, and its work, is the number of
+pairs per basket.
 """
 
 from __future__ import annotations

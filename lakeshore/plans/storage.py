@@ -35,8 +35,14 @@ def compact_txn_files(spark: SparkSession, root: str, n_files: int = 8) -> DataF
     return spark.read.parquet(dst)
 
 
-def cluster_txn_files(spark: SparkSession, root: str, n_files: int = 8) -> DataFrame:
-    """Transactions rewritten in Z-order on (account_id, eff_dt) so filters on either skip files."""
+def cluster_txn_files(spark: SparkSession, root: str, n_files: int | None = None) -> DataFrame:
+    """Transactions rewritten in Z-order on (account_id, eff_dt) so filters on either skip files.
+
+    The number of files defaults to the session's shuffle partitions, so it
+    grows with the parallelism configured for the data size.
+    """
+    if n_files is None:
+        n_files = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dst = fresh_path(spark, "txns_clustered")
     L.cluster_by(txns(spark, root), dst, ["account_id", "eff_dt"], n_files)
     return spark.read.parquet(dst)

@@ -134,7 +134,7 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
 def month_to_date(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str], value: str,
                   out: str = "mtd_amount", segment: Column | None = None) -> DataFrame:
     """Running total per key that restarts each calendar month (year and month)."""
-    d = df.withColumn("__month", F.date_format(F.col(ts), "yyyy-MM"))
+    d = df.withColumn("__month", F.year(F.col(ts)) * 12 + F.month(F.col(ts)))
     return running_sum(d, [*keys, "__month"], order, value, out, segment).drop("__month")
 
 

@@ -47,13 +47,15 @@ def txn_month(ts: str = "txn_ts") -> Column:
 
 
 def series_segment() -> Column:
-    """Segment of an account's time-ordered series: the hour of the event, as wall-clock text.
+    """Segment of an account's time-ordered series: hours since 1970 of the event's wall-clock time.
 
     It never decreases along ``(txn_ts, txn_id)``, so windows over a hot
-    account run as many hour-sized tasks instead of one; being text of the
-    wall-clock time, it does not depend on the session time zone.
+    account run as many hour-sized tasks instead of one.  It is built from the
+    date and hour fields of the timestamp, so it does not depend on the session
+    time zone, and it is an integer, which is cheap to hash and sort.
     """
-    return F.date_format(F.col("txn_ts"), "yyyy-MM-dd HH")
+    ts = F.col("txn_ts")
+    return F.unix_date(F.to_date(ts)) * 24 + F.hour(ts)
 
 
 def party(spark: SparkSession, root: str) -> DataFrame:

@@ -421,3 +421,22 @@ def with_surrogate_key(df: DataFrame, order: Sequence[Column], name: str = "sk",
     from lakeshore.operators.sorting import with_position
 
     return with_position(df, order, name=name, start=start)
+
+
+def history_violations(dim: DataFrame, keys: Sequence[str], status: str = "active_status", start: str = "start_date",
+                       end: str = "end_date", current: str = "Y", inclusive: bool = False) -> DataFrame:
+    """Keys of a type 2 history without exactly one current row, or with overlapping intervals.
+
+    Rows of a key are taken in start order and each is compared with the one
+    before it; an open (NULL) end counts as never ending.  ``inclusive`` says
+    whether an interval contains its end date.  Returns per offending key its
+    rows, current rows and overlaps.
+    """
+    w = Window.partitionBy(*keys).orderBy(start, end)
+    prev_end = F.lag(F.coalesce(F.col(end), F.lit(OPEN_END).cast("date"))).over(w)
+    overlap = (prev_end >= F.col(start)) if inclusive else (prev_end > F.col(start))
+    flagged = dim.withColumn("__overlap", F.coalesce(overlap, F.lit(False)))
+    per_key = flagged.groupBy(*keys).agg(F.count("*").alias("n_rows"),
+                                        F.count_if(F.col(status) == current).alias("n_current"),
+                                        F.count_if("__overlap").alias("n_overlaps"))
+    return per_key.filter((F.col("n_current") != 1) | (F.col("n_overlaps") > 0))

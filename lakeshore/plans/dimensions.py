@@ -156,12 +156,4 @@ def unit_history_violations(spark: SparkSession, root: str) -> DataFrame:
     breaking either rule.  The overlap test compares each row with the previous
     one of its key, and a key's history is a bounded number of versions.
     """
-    from pyspark.sql import Window
-
-    dim = read_named(spark, root, "unit_dim")
-    w = Window.partitionBy(*UNIT_KEYS).orderBy("start_date", "end_date")
-    flagged = dim.withColumn("__overlap", F.coalesce(F.lag("end_date").over(w) > F.col("start_date"), F.lit(False)))
-    per_key = flagged.groupBy(*UNIT_KEYS).agg(F.count("*").alias("n_rows"),
-                                             F.count_if(F.col("active_status") == "Y").alias("n_current"),
-                                             F.count_if("__overlap").alias("n_overlaps"))
-    return per_key.filter((F.col("n_current") != 1) | (F.col("n_overlaps") > 0))
+    return CH.history_violations(read_named(spark, root, "unit_dim"), UNIT_KEYS)

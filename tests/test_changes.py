@@ -108,3 +108,21 @@ def test_incremental_load_rerun_changes_nothing(spark):
     assert mark == t0 + dt.timedelta(days=3)
     again, mark2 = CH.incremental_load(merged, src, ["id"], "ts", mark)
     assert mark2 == mark and rows(again) == rows(merged)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_scd2_jobs_keep_a_consistent_history(spark, request, folder):
+    from lakeshore.plans import dimensions
+
+    root = request.getfixturevalue(folder)
+    keyed = F.col("pk1").isNotNull() & F.col("pk2").isNotNull()
+    bad = CH.history_violations(dimensions.scd2_units(spark, root), ["pk1", "pk2"]).filter(keyed)
+    assert bad.count() == 0, bad.limit(5).collect()
+    # timestamp-driven history: one current row per key, and every version this
+    # run closed ends the day before the version it opened (inclusive intervals)
+    out = dimensions.scd2_units_by_timestamp(spark, root, as_of="2024-09-01").filter(keyed)
+    current = out.filter("active_status = 'Y'").groupBy("pk1", "pk2").count()
+    assert current.filter("count != 1").count() == 0
+    closed_now = out.filter(F.col("end_date") == F.lit("2024-08-31").cast("date")).select("pk1", "pk2")
+    opened_now = out.filter(F.col("start_date") == F.lit("2024-09-01").cast("date")).select("pk1", "pk2")
+    assert closed_now.subtract(opened_now).count() == 0

@@ -152,6 +152,29 @@ def _current_match(target: DataFrame, source: DataFrame, keys: Sequence[str], st
     return s.join(c, _key_match("t", "s", keys), "left")
 
 
+def _close_current(target: DataFrame, closing: DataFrame, keys: Sequence[str], status: str, end: str,
+                   current: str, closed: str, end_value: Column) -> DataFrame:
+    """The target with the current rows of the keys in ``closing`` marked closed at ``end_value``."""
+    hits = closing.select(*[F.col(k).alias(f"__c_{k}") for k in keys]).withColumn("__close", F.lit(True))
+    cond = [target[k] == hits[f"__c_{k}"] for k in keys] + [target[status] == current]
+    flagged = target.join(hits, cond, "left")
+    hit = F.col("__close").isNotNull()
+    updates = {status: F.when(hit, F.lit(closed)).otherwise(F.col(status)),
+               end: F.when(hit, end_value).otherwise(F.col(end))}
+    return flagged.select(*[updates.get(c, F.col(c)).alias(c) for c in target.columns])
+
+
+def _open_versions(rows: DataFrame, target: DataFrame, status: str, start: str, end: str, current: str,
+                   start_value: Column, end_value: Column) -> DataFrame:
+    """New current rows in the target's schema: source attributes plus status and interval."""
+    fixed = {status: F.lit(current), start: start_value, end: end_value}
+    cols = []
+    for f in target.schema.fields:
+        value = fixed.get(f.name, F.col(f.name) if f.name in rows.columns else F.lit(None))
+        cols.append(value.cast(f.dataType).alias(f.name))
+    return rows.select(*cols)
+
+
 def scd2(target: DataFrame, source: DataFrame, keys: Sequence[str], tracked: Sequence[str], as_of,
          status: str = "active_status", start: str = "start_date", end: str = "end_date",
          current: str = "Y", closed: str = "N", open_end=OPEN_END) -> DataFrame:
@@ -163,31 +186,15 @@ def scd2(target: DataFrame, source: DataFrame, keys: Sequence[str], tracked: Seq
     everything else is kept.  ``source`` holds one row per key.
     """
     as_of_c = F.lit(as_of).cast("date")
-    end_c = F.lit(open_end).cast("date") if open_end is not None else F.lit(None).cast("date")
+    end_c = F.lit(open_end).cast("date")
     m = _current_match(target, source, keys, status, current)
-    same = F.struct(*[F.col(f"s.{c}") for c in tracked]).eqNullSafe(F.struct(*[F.col(f"t.{c}") for c in tracked]))
     matched = F.col("t.__t").isNotNull()
-    changed = m.filter(matched & ~same)
-    fresh = m.filter(~matched)
-    # rows of the target that get closed: current rows of changed keys
-    closing = changed.select(*[F.col(f"t.{k}").alias(k) for k in keys]).withColumn("__close", F.lit(True))
-    tgt = target.withColumn("__cur", F.col(status) == current)
-    flagged = tgt.join(closing, [tgt[k] == closing[k] for k in keys] + [tgt["__cur"]], "left")
-    kept = flagged.select(
-        *[tgt[c] if c not in (status, end) else
-          (F.when(closing["__close"].isNotNull(), F.lit(closed)).otherwise(tgt[c]).alias(c) if c == status else
-           F.when(closing["__close"].isNotNull(), as_of_c).otherwise(tgt[c]).alias(c))
-          for c in target.columns]
-    )
-    opened_src = changed.select(*[F.col(f"s.{c}").alias(c) for c in source.columns]).unionByName(
-        fresh.select(*[F.col(f"s.{c}").alias(c) for c in source.columns]))
-    opened = opened_src.select(
-        *[(F.col(c) if c in source.columns and c not in (status, start, end) else
-           F.lit(current).alias(c) if c == status else
-           as_of_c.alias(c) if c == start else
-           end_c.alias(c) if c == end else F.lit(None)).cast(target.schema[c].dataType).alias(c)
-          for c in target.columns])
-    return kept.unionByName(opened)
+    same = F.struct(*[F.col(f"s.{c}") for c in tracked]).eqNullSafe(F.struct(*[F.col(f"t.{c}") for c in tracked]))
+    changed = matched & ~same
+    closing = m.filter(changed).select(*[F.col(f"t.{k}").alias(k) for k in keys])
+    new_rows = m.filter(changed | ~matched).select(*[F.col(f"s.{c}").alias(c) for c in source.columns])
+    kept = _close_current(target, closing, keys, status, end, current, closed, as_of_c)
+    return kept.unionByName(_open_versions(new_rows, target, status, start, end, current, as_of_c, end_c))
 
 
 def scd2_by_timestamp(target: DataFrame, source: DataFrame, keys: Sequence[str], ts: str, as_of,
@@ -205,23 +212,10 @@ def scd2_by_timestamp(target: DataFrame, source: DataFrame, keys: Sequence[str],
     m = _current_match(target, source, keys, status, current)
     matched = F.col("t.__t").isNotNull()
     newer = matched & (F.col(f"s.{ts}") > F.col(f"t.{start}").cast("timestamp_ntz")) & (F.col(f"t.{start}") != as_of_c)
-    versioned = m.filter(newer)
-    fresh = m.filter(~matched)
-    closing = versioned.select(*[F.col(f"t.{k}").alias(k) for k in keys]).withColumn("__close", F.lit(True))
-    tgt = target.withColumn("__cur", F.col(status) == current)
-    flagged = tgt.join(closing, [tgt[k] == closing[k] for k in keys] + [tgt["__cur"]], "left")
-    hit = closing["__close"].isNotNull()
-    kept = flagged.select(*[
-        (F.when(hit, F.lit(closed)).otherwise(tgt[c]) if c == status else
-         F.when(hit, F.date_sub(as_of_c, 1)).otherwise(tgt[c]) if c == end else tgt[c]).alias(c)
-        for c in target.columns])
-    src = versioned.select(*[F.col(f"s.{c}").alias(c) for c in source.columns]).unionByName(
-        fresh.select(*[F.col(f"s.{c}").alias(c) for c in source.columns]))
-    opened = src.select(*[
-        (F.col(c) if c in source.columns and c not in (status, start, end) else
-         F.lit(current) if c == status else as_of_c if c == start else F.lit(None)
-         ).cast(target.schema[c].dataType).alias(c)
-        for c in target.columns])
+    closing = m.filter(newer).select(*[F.col(f"t.{k}").alias(k) for k in keys])
+    new_rows = m.filter(newer | ~matched).select(*[F.col(f"s.{c}").alias(c) for c in source.columns])
+    kept = _close_current(target, closing, keys, status, end, current, closed, F.date_sub(as_of_c, 1))
+    opened = _open_versions(new_rows, target, status, start, end, current, as_of_c, F.lit(None).cast("date"))
     return kept.unionByName(opened)
 
 

@@ -41,3 +41,13 @@ def test_hot_account_series_is_segmented(spark, sf001, plan_of):
     p = plan_of(transactions.account_month_to_date(spark, sf001))
     exchanges = [line for line in p.splitlines() if "hashpartitioning(account_id" in line]
     assert any("__seg" in line for line in exchanges)
+
+
+def test_positions_broadcast_only_the_offsets(spark, sf001, capsys):
+    capsys.readouterr()
+    transactions.sorted_txns_by_amount(spark, sf001).explain(mode="extended")
+    text = capsys.readouterr().out
+    logical = text.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    hinted = [line for line in logical.splitlines() if "broadcast" in line.lower()]
+    # the only broadcast hint sits on the offsets: one aggregated row per range partition
+    assert hinted and all("__pid" in line or "__off" in line for line in hinted)

@@ -24,7 +24,7 @@ from lakeshore.operators import reshape as R
 from lakeshore.operators import sets as S
 from lakeshore.operators import sorting as O
 from lakeshore.operators import windows as W
-from lakeshore.operators.quality import check_foreign_key
+from lakeshore.operators.quality import check_foreign_key, null_profile
 from lakeshore.plans.common import current_txns, party, series_segment, txn_month, txns
 
 SERIES_ORDER = ["txn_ts", "txn_id"]
@@ -354,8 +354,6 @@ def reversal_matches(spark: SparkSession, root: str) -> DataFrame:
 
 def txn_null_profile(spark: SparkSession, root: str) -> DataFrame:
     """Which columns of the landed transaction feed have no, some or only NULLs, in one pass."""
-    from lakeshore.operators.quality import null_profile
-
     return null_profile(txns(spark, root))
 
 

@@ -23,7 +23,9 @@ SYMBOLS = "[#*$%&|<>]"
 N_BUCKETS = 1 << 16
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-MIN_MEAN_LOG_RATIO = -0.3
+MIN_MEAN_LOG_RATIO = -0.5
+#: N-grams in raw proportions that the target starts from.
+PRIOR_GRAMS = 65_536
 
 
 def ngrams(words: Column, order: int) -> Column:
@@ -71,12 +73,13 @@ def duplicate_lines(text: Column) -> Column:
 
 
 def log_ratio_table(corpus: DataFrame, text: str, trusted: Column, order: int = 1, n_buckets: int = N_BUCKETS,
-                    smoothing: float = 1.0) -> DataFrame:
+                    prior: float = PRIOR_GRAMS) -> DataFrame:
     """One row with ``log_ratios``: per bucket, log P(trusted) - log P(raw corpus).
 
     ``trusted`` marks the rows of ``corpus`` that estimate the target; all rows
-    estimate the raw distribution.  Counts are smoothed by ``smoothing`` per
-    bucket.  Without trusted text or without any text every ratio is 0.
+    estimate the raw distribution.  The target starts from ``prior`` n-grams in raw
+    proportions, so few trusted texts leave every ratio near 0.
+    Without trusted text or without any text every ratio is 0.
     """
     grams = corpus.select(trusted.alias("trusted"), F.explode(ngrams(whitespace_words(F.col(text)), order)).alias("gram"))
     counts = grams.groupBy(bucket_of(F.col("gram"), n_buckets).alias("bucket")).agg(F.count("*").alias("raw"), F.count_if("trusted").alias("target"))
@@ -85,14 +88,13 @@ def log_ratio_table(corpus: DataFrame, text: str, trusted: Column, order: int =
         "bucket", F.coalesce("raw", F.lit(0)).alias("raw"), F.coalesce("target", F.lit(0)).alias("target"))
     row = table.agg(F.sort_array(F.collect_list(F.struct("bucket", "raw", "target"))).alias("b"),
                     F.sum("raw").alias("n_raw"), F.sum("target").alias("n_target"))
-    mass = smoothing * n_buckets
-    return row.select(F.transform("b", lambda b: F.when(F.col("n_target") == 0, F.lit(0.0)).otherwise(
-        F.log((b["target"] + smoothing) / (F.col("n_target") + mass)) - F.log((b["raw"] + smoothing) / (F.col("n_raw") + mass))
-    )).alias("log_ratios"))
+    share = prior / (F.col("n_target") + prior)
+    return row.select(F.transform("b", lambda b: F.when((F.col("n_target") == 0) | (b["raw"] == 0), F.lit(0.0)).otherwise(
+        F.log(share + (1 - share) * (b["target"] / F.col("n_target")) / (b["raw"] / F.col("n_raw"))))).alias("log_ratios"))
 
 
 def score_documents(documents: DataFrame, text: str, trusted: Column, order: int = 1, n_buckets: int = N_BUCKETS,
-                    min_mean_log_ratio: float = MIN_MEAN_LOG_RATIO) -> DataFrame:
+                    min_mean_log_ratio: float = MIN_MEAN_LOG_RATIO, prior: float = PRIOR_GRAMS) -> DataFrame:
     """``documents`` with a struct column ``quality`` of measures, score and verdicts.
 
     Fields: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
@@ -103,7 +105,7 @@ def score_documents(documents: DataFrame, text: str, trusted: Column, order: int
     ``quality`` is replaced.  An empty table gives an empty result.
     """
     ratios, words, shape = (unused_name(documents, n) for n in ("log_ratios", "words", "shape"))
-    table = log_ratio_table(documents, text, trusted, order, n_buckets)
+    table = log_ratio_table(documents, text, trusted, order, n_buckets, prior)
     body = F.coalesce(F.col(text), F.lit(""))
 
     def measure(ws: Column) -> Column:

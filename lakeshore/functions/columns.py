@@ -73,10 +73,12 @@ def date_parts(date: Column) -> dict[str, Column]:
 def numeric_measures(num: Column, den: Column) -> dict[str, Column]:
     """Ratio as double, remainder with the sign of ``num``, floor quotient; NULL for a zero divisor."""
     ok = den.isNotNull() & num.isNotNull() & (den != 0)
+    # whole-number division truncates, so a negative quotient with a remainder is one too high
+    below = ((num % den != 0) & ((num < 0) != (den < 0))).cast("bigint")
     return {
         "ratio": F.when(ok, F.try_divide(num.cast("double"), den.cast("double"))),
         "remainder": F.when(ok, num % den),
-        "quotient": F.when(ok, F.floor(num.cast("decimal(38,0)") / den.cast("decimal(38,0)")).cast("bigint")),
+        "quotient": F.when(ok, F.call_function("div", num, den) - below),
     }
 
 

@@ -12,10 +12,13 @@ import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 # Ship this package's functions to Python workers by value, so executors run
 # user hooks defined here without the package being installed on them.
@@ -25,10 +28,11 @@ cloudpickle.register_pickle_by_value(sys.modules["lakeshore"])
 def map_values(fn: Callable, return_type: str) -> Callable[[Column], Column]:
     """Wrap a per-value function as a vectorised column function; NULL in gives NULL out."""
 
-    @pandas_udf(return_type)
-    def apply(values: pd.Series) -> pd.Series:
-        return pd.Series([None if v is None or (isinstance(v, float) and pd.isna(v)) else fn(v)
-                          for v in values.astype(object)], dtype=object)
+    kind = to_arrow_type(StructType.fromDDL(f"value {return_type}")["value"].dataType)
+
+    @arrow_udf(return_type)
+    def apply(values: pa.Array) -> pa.Array:
+        return pa.array([None if v is None else fn(v) for v in values.to_pylist()], kind)
 
     return apply
 

@@ -284,9 +284,8 @@ def update_where(df: DataFrame, cond: Column, assignments: dict[str, Column]) ->
 
 
 def normalized_feed(feed: DataFrame) -> DataFrame:
-    """Drop repeated rows and before-images; a NULL change type becomes ``insert``."""
-    f = feed.dropDuplicates()
-    f = f.withColumn(CHANGE_TYPE, F.coalesce(F.col(CHANGE_TYPE), F.lit("insert")))
+    """Drop before-images; a NULL change type becomes ``insert``."""
+    f = feed.withColumn(CHANGE_TYPE, F.coalesce(F.col(CHANGE_TYPE), F.lit("insert")))
     return f.filter(F.col(CHANGE_TYPE) != "update_preimage")
 
 
@@ -399,7 +398,7 @@ def prune_history(history: DataFrame, keys: Sequence[str], cutoff) -> DataFrame:
     later = history.filter(F.col(COMMIT_TS) > cut)
     early = history.filter(F.col(COMMIT_TS) <= cut).withColumn(
         "__type", F.coalesce(F.col(CHANGE_TYPE), F.lit("insert")))
-    early = early.filter(F.col("__type") != "update_preimage").dropDuplicates()
+    early = early.filter(F.col("__type") != "update_preimage")
     values = [c for c in history.columns if c not in (*keys, CHANGE_TYPE, VERSION, COMMIT_TS)]
     order = [F.col(VERSION).desc(), *change_rank("__type"), *[F.col(c).desc() for c in values]]
     last = dedupe_latest(early, keys, order).filter(F.col("__type") != "delete").drop("__type")

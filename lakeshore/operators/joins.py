@@ -48,19 +48,6 @@ def denormalize(fact: DataFrame, dims: Sequence[tuple[DataFrame, Sequence[str],
     return out
 
 
-def broadcast_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
-                   max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast ``small`` only when it has at most ``max_rows`` rows.
-
-    The bound is checked with a limited count (it stops after ``max_rows + 1``
-    rows).  Beyond it the plain join is returned and adaptive execution picks
-    sort-merge or a runtime broadcast from actual sizes.
-    """
-    if small.limit(max_rows + 1).count() <= max_rows:
-        return big.join(F.broadcast(small), list(keys), how)
-    return big.join(small, list(keys), how)
-
-
 def shuffled_join(a: DataFrame, b: DataFrame, keys: Sequence[str], strategy: str = "merge",
                   how: str = "inner") -> DataFrame:
     """Join two large inputs with a sort-merge (``merge``) or shuffled hash (``shuffle_hash``) plan."""

@@ -83,18 +83,18 @@ def expire_partitions(spark: SparkSession, name: str, col: str, cutoff: str, arc
 
     The archive is one filtered write (partition pruning reads only old
     partitions); the drop is one ``ALTER TABLE ... DROP PARTITION`` listing the
-    expired values, which come from the catalog's partition list.
+    expired values, which come from the catalog's partition list.  Both compare
+    values in the column's own type.  An external table's files stay in place.
     """
     table = spark.table(name)
     old = table.filter(F.col(col) < F.lit(cutoff).cast(table.schema[col].dataType))
     if archive:
         old.write.mode("overwrite").partitionBy(col).parquet(archive)
     parts = [r[0] for r in spark.sql(f"SHOW PARTITIONS {_q(name)}").collect()]
-    expired = []
-    for p in parts:
-        value = dict(kv.split("=", 1) for kv in p.split("/"))[col]
-        if value < cutoff:
-            expired.append(value)
+    values = [(dict(kv.split("=", 1) for kv in p.split("/"))[col],) for p in parts]
+    kind = table.schema[col].dataType
+    before = F.col("value").try_cast(kind) < F.lit(cutoff).cast(kind)
+    expired = [r["value"] for r in spark.createDataFrame(values, "value string").filter(before).distinct().collect()]
     if expired:
         specs = ", ".join(f"PARTITION (`{col}` = '{v}')" for v in expired)
         spark.sql(f"ALTER TABLE {_q(name)} DROP IF EXISTS {specs}")
@@ -108,7 +108,7 @@ def compact(df: DataFrame, dst: str, n_files: int, fmt: str = "parquet") -> None
 
 def _normalized_bits(col: Column, lo: Column, hi: Column, bits: int) -> Column:
     span = F.greatest(hi - lo, F.lit(1))
-    scaled = F.floor((col - lo) * F.lit((1 << bits) - 1) / span)
+    scaled = F.floor((col - lo).cast("double") * F.lit((1 << bits) - 1) / span)
     return F.coalesce(scaled.cast("long"), F.lit(0).cast("long"))
 
 

@@ -74,7 +74,7 @@ def search_text(df: DataFrame, col: str, pattern: str, regex: bool = False) -> D
 
 def non_numeric_rows(df: DataFrame, col: str) -> DataFrame:
     """Rows whose non-NULL text holds a character other than ASCII 0-9 ('' counts as numeric)."""
-    return df.filter(F.col(col).isNotNull() & ~F.col(col).rlike("^[0-9]*$"))
+    return df.filter(F.col(col).isNotNull() & ~F.col(col).rlike(r"\A[0-9]*\z"))
 
 
 def _string_columns(df: DataFrame) -> list[str]:

@@ -259,7 +259,8 @@ def local_peaks(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
 
 def series_leaders(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     """Rows strictly above every later row of their key's series; the last row always qualifies."""
-    w = Window.partitionBy(*keys).orderBy(*_order_cols(order)).rowsBetween(1, UNF)
+    # latest row first: a frame that only grows keeps one running maximum
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order]).rowsBetween(Window.unboundedPreceding, -1)
     d = df.withColumn("__later", F.max(value).over(w))
     return d.filter(F.col("__later").isNull() | (F.col(value) > F.col("__later"))).drop("__later")
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.operators import quality as Q
-from lakeshore.operators.joins import broadcast_join
 from lakeshore.session import read_named
 
 
@@ -16,8 +15,8 @@ def segment_revenue_leaders(spark: SparkSession, root: str) -> DataFrame:
     Only customers that pass the quality gate (non-negative account balance;
     an unknown balance passes) count.  Orders are summed exactly as
     ``decimal(18,2)`` per (region, year, segment) before ranking, so the
-    ranking window sees one row per segment.  Nation and region are small
-    dimension tables and are broadcast behind a row-count check.
+    ranking window sees one row per segment.  Whether nation and region are
+    broadcast follows from their measured sizes.
     """
     customers = read_named(spark, root, "customer").select("c_custkey", "c_nationkey", "c_acctbal", "c_mktsegment")
     passed, _ = Q.quarantine(customers, [Q.check_non_negative("c_acctbal", "acctbal_non_negative")])
@@ -27,8 +26,8 @@ def segment_revenue_leaders(spark: SparkSession, root: str) -> DataFrame:
                                                       F.col("r_name").alias("region"))
     j = orders.join(passed.select("c_custkey", "c_nationkey", "c_mktsegment"),
                     orders["o_custkey"] == passed["c_custkey"], "inner")
-    j = broadcast_join(j, nation, ["c_nationkey"], max_rows=10_000)
-    j = broadcast_join(j, region, ["n_regionkey"], max_rows=10_000)
+    j = j.join(nation, "c_nationkey")
+    j = j.join(region, "n_regionkey")
     totals = j.groupBy("region", F.year("o_orderdate").alias("order_year"), F.col("c_mktsegment").alias("segment")).agg(
         F.count("*").alias("n_orders"), F.sum(F.col("o_totalprice").cast("decimal(18,2)")).alias("__rev"))
     w = Window.partitionBy("region", "order_year").orderBy(F.col("__rev").desc())

@@ -7,10 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.operators.changes import dedupe_latest
 from lakeshore.operators.projections import drop_incomplete
 from lakeshore.operators.quality import reconcile
 from lakeshore.plans.common import current_versions, party, txn_month, txns
-from lakeshore.plans.party import latest_party
 from lakeshore.session import fresh_path
 from lakeshore.sources.external import read_jdbc, write_jdbc
 from lakeshore.sources.files import read_csv
@@ -46,11 +46,12 @@ def medallion_card_gold(spark: SparkSession, root: str) -> DataFrame:
     layers = spark.read.parquet(f"{base}/layers")
     silver = layers.filter(F.col("layer") == "silver").drop("layer")
     quarantined = layers.filter(F.col("layer") == "quarantine").drop("layer")
-    parties = latest_party(party(spark, root)).select(F.col("id").alias("account_id"), "product_id")
-    joined = silver.join(parties, "account_id", "left")
-    gold = joined.groupBy(txn_month().alias("txn_month"), "product_id").agg(
-        F.count("*").alias("txn_count"), F.count_distinct("account_id").alias("accounts"),
-        F.sum("amount").alias("total_amount"))
+    latest = dedupe_latest(party(spark, root).filter("id is not null"), ["id"], [F.col("updated_at").desc()], fail_on_conflict=True)
+    parties = latest.select(F.col("id").alias("account_id"), "product_id")
+    # one row per account and month joins, however many transactions an account has
+    monthly = silver.groupBy("account_id", txn_month().alias("txn_month")).agg(F.count("*").alias("n"), F.sum("amount").alias("total"))
+    gold = monthly.join(parties, "account_id", "left").groupBy("txn_month", "product_id").agg(
+        F.sum("n").alias("txn_count"), F.count("account_id").alias("accounts"), F.sum("total").cast("decimal(28,2)").alias("total_amount"))
     gold.write.parquet(f"{base}/gold")
     counts = (bronze.agg(F.count_distinct("txn_id")).first()[0], silver.count(), quarantined.count())
     check = spark.createDataFrame([(*counts, counts[0] == counts[1] + counts[2])],

@@ -93,7 +93,7 @@ def stock_ratios(spark: SparkSession, root: str) -> DataFrame:
 
 def stock_max_gain(spark: SparkSession, root: str) -> DataFrame:
     """Largest rise of each key's stock level over an earlier low, never below 0."""
-    rows = feed(spark, root).dropDuplicates()
+    rows = feed(spark, root)
     rows = rows.filter(F.coalesce(F.col(CH.CHANGE_TYPE), F.lit("insert")).isin("insert", "update_postimage"))
     segment = F.floor(F.col(CH.VERSION) / 1024)
     return max_gain(rows, KEYS, [CH.VERSION, "stock"], "stock", "max_gain", segment=segment)

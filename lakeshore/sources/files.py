@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -94,7 +95,9 @@ def append_evolving(spark: SparkSession, df: DataFrame, path: str) -> None:
     """Append a batch that may add columns; matching columns must keep their types."""
     try:
         existing = spark.read.option("mergeSchema", True).parquet(path).schema
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         existing = None
     if existing is not None:
         check_append_compatible(existing, df.schema)

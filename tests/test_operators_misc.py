@@ -54,8 +54,6 @@ def test_joins(spark):
     left = J.left_join_current(a, b, ["k"], F.col("active") == "Y")
     assert left.count() == 3
     small = spark.createDataFrame([(1, "one"), (2, "two")], "k int, name string")
-    assert rows(J.broadcast_join(a, small, ["k"], "left").select("k", "name")) == [
-        (1, "one"), (2, "two"), (None, None)]
     assert J.shuffled_join(a, small, ["k"], "shuffle_hash").count() == 2
     star = J.denormalize(a, [(small, ["k"], "left")])
     assert star.columns == ["k", "ts", "name"]

@@ -22,6 +22,7 @@ from lakeshore.llm.columns import unused_name
 WINDOW = 64
 EXCERPT = 256
 PER_LANGUAGE = 600
+SAMPLE_GROUPS = 32
 UNDETERMINED = "und"
 CHUNK_BYTES = 1 << 18
 
@@ -55,9 +56,13 @@ def train_language_model(labelled: DataFrame, text: str, language: str, per_lang
     size = F.greatest(F.length(text) - EXCERPT, F.lit(0)) + 1
     excerpts = labelled.filter(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
         F.col(language).alias("language"), F.xxhash64(text).alias("place"),
-        F.substring(F.col(text), (F.pmod(F.xxhash64(text), size) + 1).cast("int"), F.lit(EXCERPT)).alias("excerpt"))
-    order = Window.partitionBy("language").orderBy("place", "excerpt")
-    rows = excerpts.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_language).orderBy("language", "n").collect()
+        F.substring(F.col(text), (F.pmod(F.xxhash64(text), size) + 1).cast("int"), F.lit(EXCERPT)).alias("excerpt"),
+        (F.spark_partition_id() % SAMPLE_GROUPS).alias("part"))
+    # the first of all are among the first of each group of input partitions, so no task reads a language whole
+    for keys in (["language", "part"], ["language"]):
+        order = Window.partitionBy(*keys).orderBy("place", "excerpt")
+        excerpts = excerpts.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_language)
+    rows = excerpts.orderBy("language", "n").collect()
     languages = sorted({r["language"] for r in rows})
     if not languages:
         return LanguageModel([], None)

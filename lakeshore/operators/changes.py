@@ -416,6 +416,44 @@ def with_surrogate_key(df: DataFrame, order: Sequence[Column], name: str = "sk",
     return with_position(df, order, name=name, start=start)
 
 
+def version_history(versions: DataFrame, keys: Sequence[str], ts: str, tracked: Sequence[str], ties: Sequence[str] = (),
+                    start: str = "valid_from", end: str = "valid_to", status: str = "active_status") -> DataFrame:
+    """Type 2 history with half-open intervals, built from all landed versions of each key.
+
+    Versions follow ``ts``; of several at one time the greatest in ``ties``
+    counts.  A version whose ``tracked`` values all equal those before it opens
+    no row.  Rows without a key or time are left out.  All windows share one
+    shuffle by key.
+    """
+    series = Window.partitionBy(*keys).orderBy(F.col(ts).asc(), *[F.col(c).desc() for c in ties])
+    by_time = Window.partitionBy(*keys).orderBy(F.col(ts).asc())
+    values = F.struct(*tracked)
+    rows = versions.dropna(subset=[*keys, ts]).withColumn("__before", F.lag(ts).over(series))
+    rows = rows.filter(F.col("__before").isNull() | (F.col("__before") != F.col(ts)))
+    rows = rows.withColumn("__last", F.lag(values).over(by_time)).filter(~values.eqNullSafe(F.col("__last")))
+    following = F.lead(ts).over(by_time)
+    open_end = F.lit(f"{OPEN_END} 00:00:00").cast(versions.schema[ts].dataType)
+    return rows.select(*keys, *tracked, F.col(ts).alias(start), F.coalesce(following, open_end).alias(end),
+                       F.when(following.isNull(), "Y").otherwise("N").alias(status))
+
+
+def unsound_histories(dim: DataFrame, keys: Sequence[str], status: str = "active_status", start: str = "start_date",
+                      end: str = "end_date", current: str = "Y") -> DataFrame:
+    """Keys of a half-open type 2 history without exactly one current row, or with two rows sharing a day.
+
+    A row that ends on or before its start covers no day.  Every row is compared
+    with the latest end of all rows before it, so a long row that spans several
+    later ones is found too.  Rows with a NULL key part are left out.
+    """
+    covers = F.col(end) > F.col(start)
+    earlier = Window.partitionBy(*keys).orderBy(start, end).rowsBetween(Window.unboundedPreceding, -1)
+    shared = covers & (F.max(F.when(covers, F.col(end))).over(earlier) > F.col(start))
+    flagged = dim.dropna(subset=list(keys)).withColumn("__shared", F.coalesce(shared, F.lit(False)))
+    per_key = flagged.groupBy(*keys).agg(F.count_if(F.col(status) == current).alias("current_rows"),
+                                         F.bool_or("__shared").alias("has_overlap"))
+    return per_key.filter((F.col("current_rows") != 1) | F.col("has_overlap"))
+
+
 def history_violations(dim: DataFrame, keys: Sequence[str], status: str = "active_status", start: str = "start_date",
                        end: str = "end_date", current: str = "Y", inclusive: bool = False) -> DataFrame:
     """Keys of a type 2 history without exactly one current row, or with overlapping intervals.

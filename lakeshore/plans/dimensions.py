@@ -15,6 +15,7 @@ from lakeshore.functions.user import map_column
 from lakeshore.operators import changes as CH
 from lakeshore.operators import layout as L
 from lakeshore.operators import quality as Q
+from lakeshore.operators.joins import semi_join_newer
 from lakeshore.operators.reshape import unpivot
 from lakeshore.plans.common import ts_ntz
 from lakeshore.session import fresh_path, read_named
@@ -147,6 +148,28 @@ def even_age_flag(spark: SparkSession, root: str) -> DataFrame:
     return map_column(s, _is_even, "age", "is_even", "boolean")
 
 
+def staff_with_newer_change(spark: SparkSession, root: str) -> DataFrame:
+    """Staff rows for which a strictly later change is waiting in the updates."""
+    updates = read_named(spark, root, "staff_updates").select("employee_id", "updated_at")
+    return semi_join_newer(staff(spark, root), updates, ["employee_id"], "updated_at", "updated_at")
+
+
+def unit_history_violations_after_merge(spark: SparkSession, root: str, published: str = "units_published") -> DataFrame:
+    """Keys whose history the type 2 merge leaves inconsistent.
+
+    The merged table is stored and checked whole, keys without an update
+    included.  Only when no key is reported does it become readable under the
+    name ``published``.
+    """
+    merged = scd2_units(spark, root)
+    violations = _store(spark, CH.unsound_histories(merged, UNIT_KEYS), "unit_violations")
+    if violations.isEmpty():
+        merged.createOrReplaceTempView(published)
+    else:
+        log.warning("merged unit history not published: some keys are inconsistent")
+    return violations
+
+
 def unit_history_violations(spark: SparkSession, root: str) -> DataFrame:
     """Keys of the unit dimension whose history is inconsistent.
 

@@ -21,6 +21,7 @@ from lakeshore.operators import quality as Q
 from lakeshore.operators.changes import _fail_if
 from lakeshore.operators.joins import missing_ids
 from lakeshore.operators.projections import snake_case_expr
+from lakeshore.operators.sorting import with_position
 from lakeshore.operators.windows import swap_adjacent
 from lakeshore.session import fresh_path, read_named
 from lakeshore.sources import files as IO
@@ -28,8 +29,8 @@ from lakeshore.sources import landed as LD
 
 log = logging.getLogger(__name__)
 
-EMP_FILES = "emp_%.csv"
-NOTE_FILES = "notes_%.txt"
+EMP_FILES = r"emp\_%.csv"
+NOTE_FILES = r"notes\_%.txt"
 
 
 def landed_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +62,7 @@ def dated_csv_etl(spark: SparkSession, root: str, edl_eff_dt: str = "20240101")
     (the count is logged) and dropped.
     The partition is written with dynamic overwrite, so other days stay.
     """
-    lines = emp_lines(spark, root, f"emp_{edl_eff_dt}_%.csv")
+    lines = emp_lines(spark, root, rf"emp\_{edl_eff_dt}\_%.csv")
     columns = LD.header_union(lines)
     log.info("dated_csv_etl %s: %d malformed records dropped", edl_eff_dt, LD.count_malformed(lines))
     records = LD.landed_records(lines, columns, mode="drop", keep=())
@@ -76,7 +77,7 @@ def append_evolving_emp(spark: SparkSession, root: str) -> DataFrame:
     """Append the June, then the July employee batches (which add Email) to one table and read it back."""
     path = fresh_path(spark, "emp_evolving")
     for month in ("202406", "202407"):
-        lines = emp_lines(spark, root, f"emp_{month}%.csv")
+        lines = emp_lines(spark, root, rf"emp\_{month}%.csv")
         batch = LD.landed_records(lines, LD.header_union(lines), mode="drop")
         IO.append_evolving(spark, batch, path)
     out = IO.read_evolved(spark, path)
@@ -120,6 +121,21 @@ def snake_case_headers(spark: SparkSession, root: str) -> DataFrame:
     return out.filter(_fail_if(F.col("__forms") > 1, "two header names map to one snake_case name")).drop("__forms")
 
 
+def emp_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Employee files whose set of header names differs from the file before, in name order.
+
+    Files are numbered across range partitions and joined to their predecessor,
+    so no task orders all of them.
+    """
+    heads = emp_lines(spark, root).filter(F.col("line_no") == 1).dropDuplicates(["file_name"])
+    numbered = with_position(heads.select("file_name", F.split("line", ",", -1).alias("names")), [F.col("file_name").asc()], "n")
+    before = numbered.select(F.col("file_name").alias("previous_file"), F.col("names").alias("previous_names"), (F.col("n") + 1).alias("n"))
+    compared = numbered.join(before, "n").select(
+        "file_name", "previous_file", F.array_sort(F.array_except("names", "previous_names")).alias("added_columns"),
+        F.array_sort(F.array_except("previous_names", "names")).alias("removed_columns"))
+    return compared.filter((F.size("added_columns") > 0) | (F.size("removed_columns") > 0))
+
+
 def missing_line_numbers(spark: SparkSession, root: str) -> DataFrame:
     """Line numbers absent from each employee file between 1 and its last line."""
     return missing_ids(emp_lines(spark, root), ["file_name"], "line_no", lo=1)

@@ -11,7 +11,7 @@ from lakeshore.functions import columns as C
 from lakeshore.operators import aggregates as A
 from lakeshore.operators import projections as P
 from lakeshore.operators import quality as Q
-from lakeshore.operators.changes import dedupe_latest
+from lakeshore.operators.changes import dedupe_latest, version_history
 from lakeshore.operators.sorting import with_position
 from lakeshore.plans.common import party
 from lakeshore.session import fresh_path
@@ -24,6 +24,7 @@ EMAIL_PATTERN = r"\A[\w.-]+@[\w.-]+\.\w+\z"
 PHONE_PATTERN = r"\A[0-9]{10}\z"
 ALLOWED_PRODUCTS = ["prod_001", "prod_002", "prod_003"]
 STAND_INS = ["#", "NA"]
+CONTACT_FIELDS = ["email", "phone", "address", "product_id"]
 PII_SALT = "lake-salt-07"
 
 
@@ -142,6 +143,35 @@ def party_dedupe_latest(spark: SparkSession, root: str) -> DataFrame:
     return latest_party(p)
 
 
+def contact_history(records: DataFrame) -> DataFrame:
+    """Every party's contact fields over time, one row per change, from all landed versions."""
+    return version_history(records, ["id"], "updated_at", CONTACT_FIELDS, ["source_file", *CONTACT_FIELDS])
+
+
+def party_scd2_history(spark: SparkSession, root: str) -> DataFrame:
+    """Stored type 2 history of the contact fields, to look up a party as of any time."""
+    path = fresh_path(spark, "party_history")
+    contact_history(party(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def party_last_good_version(spark: SparkSession, root: str) -> DataFrame:
+    """Each party's latest version that passes the row rules, so a bad correction never displaces good data.
+
+    ``is_latest`` tells whether no later version, good or bad, has landed.  One
+    aggregate per id keeps the greatest good row, so repeated ids are reduced
+    before the shuffle.
+    """
+    p = party(spark, root).filter(F.col("id").isNotNull())
+    order = ["updated_at", "source_file", *[c for c in p.columns if c not in ("id", "updated_at", "source_file")]]
+    good = F.when(F.size(Q.failed_rules(party_row_rules())) == 0, F.struct(*order))
+    best = p.groupBy("id").agg(F.max(good).alias("good"), F.max("updated_at").alias("latest")).filter(F.col("good").isNotNull())
+    path = fresh_path(spark, "party_silver")
+    best.select("id", *[F.col("good")[c].alias(c) for c in p.columns if c != "id"],
+                (F.col("good.updated_at") == F.col("latest")).alias("is_latest")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def party_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Dense surrogate keys 1..n in order of updated_at, id, then the other columns (NULLs first)."""
     p = party(spark, root)

@@ -59,7 +59,7 @@ def daily_partition_load(spark: SparkSession, root: str, day: str = "20240615",
                          load_date: str = "2024-06-15") -> DataFrame:
     """Store one day's landed batch as its ``load_date`` partition; reloading replaces, never doubles."""
     t = txns(spark, root)
-    batch = t.filter(F.col("source_file").like(f"txn_{day}_%"))
+    batch = t.filter(F.col("source_file").like(rf"txn\_{day}\_%"))
     path = fresh_path(spark, "txns_by_load_date")
     L.load_partition(batch, path, "load_date", load_date)
     schema = t.schema.add(StructField("load_date", StringType()))
@@ -95,6 +95,40 @@ def incremental_txn_load(spark: SparkSession, root: str, mark: str | None = "202
     return spark.read.parquet(f"{base}/table")
 
 
+GOLD_SCHEMA = "n_txns bigint, total_amount decimal(28,2), loaded_until timestamp_ntz, eff_dt date"
+
+
+def _write_days(rows: DataFrame, until: str, path: str) -> None:
+    """Replace the partitions of the days in ``rows``; a day whose transactions have all moved away gets a count of 0."""
+    totals = rows.groupBy("eff_dt").agg(F.count("txn_id").alias("n_txns"), F.sum("amount").cast("decimal(28,2)").alias("total_amount"))
+    (totals.withColumn("loaded_until", ts_ntz(until)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("eff_dt").parquet(path))
+
+
+def daily_gold_refresh(spark: SparkSession, root: str, mark: str = "2024-10-01 00:00:00") -> DataFrame:
+    """Daily totals brought up to date after ``mark``, rewriting only days that new or late rows touch.
+
+    A transaction that a later row moves to another day touches both days.  The
+    table starts with what was known at the mark; the new mark is stored beside
+    it, and ``refreshed`` tells which days this run rewrote.
+    """
+    base, at = fresh_path(spark, "daily_gold"), F.col("ingested_at")
+    version = F.struct("txn_id", "eff_dt", "amount")
+    txns(spark, root).groupBy("txn_id").agg(
+        F.max_by(version, F.when(at <= ts_ntz(mark), at)).alias("old"), F.max_by(version, at).alias("new"),
+        F.max(at).alias("ingested_at")).drop("txn_id").write.parquet(f"{base}/versions")
+    versions = spark.read.parquet(f"{base}/versions")
+    _write_days(versions.filter(F.col("old").isNotNull()).select("old.*"), mark, f"{base}/gold")
+
+    late = versions.filter(at > ts_ntz(mark))
+    days = late.select(F.explode(F.array("old.eff_dt", "new.eff_dt")).alias("eff_dt")).dropna().distinct()
+    versions.agg(F.greatest(F.max(at), ts_ntz(mark)).alias("high_water_mark")).write.parquet(f"{base}/mark")
+    until = spark.read.parquet(f"{base}/mark").first()[0]
+    _write_days(days.join(versions.select("new.*"), "eff_dt", "left"), str(until), f"{base}/gold")
+    gold = spark.read.schema(GOLD_SCHEMA).parquet(f"{base}/gold").filter(F.col("n_txns") > 0)
+    return gold.select("eff_dt", "n_txns", "total_amount", (F.col("loaded_until") > ts_ntz(mark)).alias("refreshed"))
+
+
 def load_audit_txn_files(spark: SparkSession, root: str, loaded_at: str = "2025-01-01 00:00:00") -> DataFrame:
     """Per landed file: tag, row count and ingest time range, appended to an audit table."""
     t = txns(spark, root)

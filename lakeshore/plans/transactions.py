@@ -26,6 +26,8 @@ from lakeshore.operators import sorting as O
 from lakeshore.operators import windows as W
 from lakeshore.operators.quality import check_foreign_key, null_profile
 from lakeshore.plans.common import current_txns, party, series_segment, txn_month, txns
+from lakeshore.plans.party import CONTACT_FIELDS, contact_history
+from lakeshore.sources.files import lookup_table
 
 SERIES_ORDER = ["txn_ts", "txn_id"]
 
@@ -352,6 +354,52 @@ def reversal_matches(spark: SparkSession, root: str) -> DataFrame:
                     outcome.alias("outcome"))
 
 
+def account_daily_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Running balance per account and day of posted amounts, reversals netted against what they undo.
+
+    A reversal and the transaction it undoes share one aggregation key, so
+    netting needs no join.  The running sum sees one row per account and day.
+    """
+    cur = current_txns(spark, root, "txn_id", "account_id", "eff_dt", "amount", "status", "reversal_of")
+    posted = F.col("reversal_of").isNull()
+    entries = cur.filter(~posted | (F.col("status") == "posted"))
+    netted = entries.groupBy(F.coalesce("reversal_of", "txn_id").alias("target")).agg(
+        F.max(F.when(posted, F.struct("account_id", "eff_dt"))).alias("entry"), F.sum(F.coalesce("amount", F.lit(0))).alias("net"))
+    daily = netted.filter(F.col("entry").isNotNull()).groupBy("entry.account_id", "entry.eff_dt").agg(
+        F.sum("net").cast("decimal(28,2)").alias("net_amount"))
+    return W.running_sum(daily, ["account_id"], ["eff_dt"], "net_amount", "balance").withColumn(
+        "balance", F.col("balance").cast("decimal(28,2)"))
+
+
+CURRENCIES = [("USD", "US dollar"), ("EUR", "Euro"), ("GBP", "Pound sterling"), ("INR", "Indian rupee")]
+
+
+def currency_normalised_spend(spark: SparkSession, root: str, currencies: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Spend per known currency; codes as landed vary in case and surrounding spaces.
+
+    Missing and unknown codes form one row without a code.  ``currencies`` is a
+    small table of (code, name).
+    """
+    known = lookup_table(spark, currencies or CURRENCIES, "currency_code string, currency_name string")
+    code = F.upper(F.trim("currency")).alias("currency_code")
+    per_code = current_txns(spark, root, "currency", "amount").groupBy(code).agg(F.count("*").alias("n"), F.sum("amount").alias("total"))
+    named = per_code.join(known.withColumn("known_code", F.col("currency_code")), "currency_code", "left")
+    return named.groupBy(F.col("known_code").alias("currency_code"), "currency_name").agg(
+        F.sum("n").alias("n_txns"), F.sum("total").cast("decimal(28,2)").alias("total_amount"))
+
+
+def txn_party_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Every current transaction with its customer's contact fields as they were when it happened.
+
+    A party's validity intervals don't overlap, so each transaction meets at
+    most one; the join is by account, and adaptive execution splits a hot one.
+    """
+    cur = current_txns(spark, root, "txn_id", "account_id", "txn_ts", "amount")
+    history = contact_history(party(spark, root)).drop("active_status")
+    then = (F.col("account_id") == F.col("id")) & (F.col("valid_from") <= F.col("txn_ts")) & (F.col("txn_ts") < F.col("valid_to"))
+    return cur.join(history, then, "left").select(*cur.columns, *CONTACT_FIELDS, "valid_from")
+
+
 def txn_null_profile(spark: SparkSession, root: str) -> DataFrame:
     """Which columns of the landed transaction feed have no, some or only NULLs, in one pass."""
     return null_profile(txns(spark, root))

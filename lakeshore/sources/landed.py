@@ -62,8 +62,7 @@ def header_union(lines: DataFrame, sep: str = ",", file_col: str = "file_name",
 
 
 def _field(name: str) -> Column:
-    m = F.map_from_arrays(F.col(HEADER), F.col(FIELDS))
-    v = F.try_element_at(m, F.lit(name))
+    v = F.get(FIELDS, (F.array_position(HEADER, name) - 1).cast("int"))
     return F.when(F.col(WELL_FORMED), F.nullif(v, F.lit("")))
 
 

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeshore.session import work_dir
+
 CODE_POINTS = r"(?s)."  # one match per Unicode code point (surrogate pairs stay whole)
 
 
@@ -145,7 +147,9 @@ def threshold_report(df: DataFrame, category: str, year: Column, value: str, thr
     total over all years with ``threshold``: 'above', 'equal' or 'below'.
     """
     d = df.withColumn("__year", year)
-    totals = d.groupBy(category, "__year").agg(F.sum(value).alias("__t"))
+    work_dir(df.sparkSession)
+    # stored once, so that listing the years doesn't run the input a second time
+    totals = d.groupBy(category, "__year").agg(F.sum(value).alias("__t")).checkpoint()
     years = sorted(r[0] for r in totals.select("__year").distinct().collect())
     dtype = totals.schema["__t"].dataType
     if not years:

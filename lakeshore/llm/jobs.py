@@ -132,5 +132,5 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
-    """Known licence notices that are a document's whole text or one of its lines."""
+    """Known licence texts and notices that are a document's whole text or a run of its lines."""
     return licenses.scan_licenses(read_named(spark, folder, "documents"), "doc_id", "text")

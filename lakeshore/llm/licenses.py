@@ -1,16 +1,27 @@
-"""Find documents that are, or carry, a known licence notice, by digests of canonical text.
+"""Find documents that are, or carry, a known licence text or notice, by digests of canonical text.
 
 Canonical text is lower case, without copyright lines and punctuation, with one
-spelling for words that are written in two ways and single spaces.  The digest
-of a whole text, and of each of its lines, is looked up among the digests of the
-known notices.  All of it is DataFrame functions and one hash join.
+spelling for words that are written in two ways and single spaces.  Known are
+complete licence texts, the usual file headers and one-line notices.  Any run of
+consecutive lines can be one of them, however it is wrapped: a line that begins
+like a known notice is looked up in a hash join, and the digest of as much text
+as the notice has decides.  All of it is DataFrame functions.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
+from collections import defaultdict
+from pathlib import Path
+
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from lakeshore.llm.columns import bind
+
+#: Complete texts (``full``) and file headers (``headers``), one file per licence id.
+TEXTS = Path(__file__).with_name("license_texts")
 #: Licence ids and their usual one-line notices.
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
@@ -28,37 +39,97 @@ NOTICES = {
 SPELLINGS = {"licence": "license", "licenced": "licensed", "sublicence": "sublicense", "noncommercial": "non commercial", "organisation": "organization",
              "organisations": "organizations", "authorised": "authorized", "favour": "favor", "honour": "honor", "v": "version", "http": "https"}
 
+#: What follows "copyright" or "(c)" where a line of a licence's own text begins with it, and no owner is named.
+NOT_OWNERS = ("and|are|disclaimer|doctrines|holders?|if|interest|laws?|license|notices?|on|owners?|ownership|permission|statement|the|treaty"
+              "|under|you")
+COPYRIGHT_LINE = rf"(?m)^[^\w\n]*((copyright|\(c\)|©)\s(?!\s*({NOT_OWNERS})\b).*|all rights reserved[^\w\n]*)$"
+
+
+def known_notices() -> dict[str, list[str]]:
+    """Licence ids and all texts that stand for them.
+
+    Complete texts are also known without their title and without the advice
+    after their terms, headers also by their first paragraph alone.
+    """
+    found = defaultdict(list, {k: list(v) for k, v in NOTICES.items()})
+    for path in sorted(TEXTS.glob("full/*.txt")):
+        text = path.read_text(encoding="utf-8")
+        terms = re.split(r"(?<=END OF TERMS AND CONDITIONS)\n", text)[0]
+        found[path.stem] += [part for whole in (text, terms) for part in (whole, whole.split("\n\n", 1)[1])]
+    for path in sorted(TEXTS.glob("headers/*.txt")):
+        text = path.read_text(encoding="utf-8")
+        found[path.stem] += [text, text.split("\n\n", 1)[0]]
+    return dict(found)
+
 
-def canonical(text: Column) -> Column:
-    """The text as it is compared; empty when nothing but copyright lines and punctuation is left."""
-    lines = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?m)^\W*(copyright|\(c\)|©)\s.*$", " ")
-    plain = F.concat(F.lit(" "), F.regexp_replace(lines, r"[^\p{L}\p{N}]+", "  "), F.lit(" "))
+def canonical_lines(text: Column) -> Column:
+    """Each line of the text as it is compared; empty where nothing but a copyright notice or punctuation is left."""
+    lines = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), COPYRIGHT_LINE, " ")
+    plain = F.concat(F.lit(" "), F.replace(F.regexp_replace(lines, r"[^\p{L}\p{N}\n]+", "  "), F.lit("\n"), F.lit(" \n ")), F.lit(" "))
     for other, usual in SPELLINGS.items():
         plain = F.replace(plain, F.lit(f" {other} "), F.lit(f" {usual} "))
-    return F.btrim(F.regexp_replace(plain, " +", " "))
+    return F.split(F.regexp_replace(F.btrim(F.regexp_replace(plain, " +", " "), F.lit(" ")), " ?\n ?", "\n"), "\n")
 
 
-def digest(text: Column) -> Column:
-    return F.sha2(canonical(text), 256)
+def filled_lines(text: Column) -> Column:
+    """(line, text) of the lines with canonical text, numbered from 1."""
+    numbered = F.transform(canonical_lines(text), lambda t, i: F.struct((i + 1).alias("line"), t.alias("text")))
+    return F.filter(numbered, lambda x: x["text"] != "")
 
 
-def notice_digests(spark: SparkSession, notices: dict[str, list[str]]) -> DataFrame:
-    """(digest, license) of every known notice."""
+def canonical_notices(spark: SparkSession, notices: dict[str, list[str]]) -> list[tuple[str, str]]:
+    """(canonical text, licence id) of every notice with any text."""
     rows = [(n, license_) for license_, texts in notices.items() for n in texts]
-    return spark.createDataFrame(rows, "notice string, license string").select(digest(F.col("notice")).alias("digest"), "license").distinct()
+    text = F.array_join(filled_lines(F.col("notice"))["text"], " ")
+    found = spark.createDataFrame(rows, "notice string, license string").select(text.alias("text"), "license").distinct()
+    return [(r["text"], r["license"]) for r in found.filter("text != ''").collect()]
 
 
 def scan_licenses(documents: DataFrame, key: str, text: str, notices: dict[str, list[str]] | None = None) -> DataFrame:
     """One row per known notice found: (``key``, ``line``, ``license``).
 
-    ``line`` is 0 where the entire text is the notice, else the number of the
-    line that is, from 1.  NULL and empty texts have no rows, nor have texts of
-    copyright lines and punctuation alone.  Rows repeated in full are reported
-    as often as they occur.  ``notices`` maps licence ids to notice texts and
-    must be small enough to broadcast.
+    ``line`` is the number of the line, from 1, where a run of one or more lines
+    begins that is the notice.  Where the entire text is the notice there is a row
+    with line 0, the only one for a text of one line.  A notice inside a longer
+    one has its own row, unless both begin on the same line and mean the same
+    licence.  NULL and empty texts have no rows, nor have texts of copyright
+    lines and punctuation alone.  Rows repeated in full are reported as often as
+    they occur.  ``notices`` maps licence ids to notice texts, by default all
+    that ``known_notices`` has.
     """
-    known = notice_digests(documents.sparkSession, notices or NOTICES)
-    lines = F.split(F.col(text), "\n")
-    units = F.when(F.size(lines) > 1, F.concat(F.array(F.col(text)), lines)).otherwise(F.array(F.col(text)))
-    found = documents.select(F.col(key).alias("key"), F.posexplode(units).alias("line", "unit")).withColumn("digest", digest(F.col("unit")))
-    return found.join(F.broadcast(known), "digest").select(F.col("key").alias(key), "line", "license")
+    spark = documents.sparkSession
+    texts = canonical_notices(spark, known_notices() if notices is None else notices)
+    width, longest = min((len(t) for t, _ in texts), default=1), max((len(t) for t, _ in texts), default=1)
+    by_start = defaultdict(list)
+    for notice, license_ in texts:
+        by_start[notice[:width]].append((len(notice), hashlib.sha256(notice.encode()).hexdigest(), license_))
+    known = spark.createDataFrame(list(by_start.items()), "start string, known array<struct<size: int, digest: string, license: string>>")
+    # a line shorter than that can begin a notice too, if it ends where a word of the notice does
+    openings = sorted({start[:end] for start in by_start for end in [*(m.start() for m in re.finditer(" ", start)), width]})
+
+    def candidates(lines: Column) -> Column:
+        places = F.transform(lines, lambda x, i: F.when(F.left(x["text"], F.lit(width)).isin(openings), i + 1))
+        return F.struct(lines.alias("lines"), F.filter(places, lambda at: at.isNotNull()).alias("places"))
+
+    several = F.contains(F.col(text), F.lit("\n")).alias("several")
+    measured = documents.select(F.col(key).alias("key"), several, bind(filled_lines(F.col(text)), candidates).alias("found"))
+    begun = measured.select("key", "several", F.col("found.lines").alias("lines"), F.explode_outer("found.places").alias("at")).filter("at is not null")
+
+    def run(most: int, separator: str) -> Column:
+        return F.array_join(F.slice(F.col("lines")["text"], F.col("at"), F.lit(most)), separator)
+
+    # a line has a character at least, so as many lines as a notice has characters hold it
+    joined = begun.withColumn("start", F.left(run(width, " "), F.lit(width))).join(F.broadcast(known), "start").withColumn("run", run(longest, "\n"))
+    line = F.get(F.col("lines"), F.col("at") - 1)["line"]
+
+    def is_run(k: Column) -> Column:
+        ends = F.substring(F.col("run"), k["size"] + 1, F.lit(1)).isin("", "\n")
+        return ends & (F.sha2(F.translate(F.left(F.col("run"), k["size"]), "\n", " "), 256) == k["digest"])
+
+    def rows(same: Column) -> Column:
+        whole = F.filter(same, lambda k: (F.col("at") == 1) & (F.length("run") == k["size"]))
+        own = F.when(F.col("several"), F.transform(same, lambda k: F.struct(line.alias("line"), k["license"].alias("license"))))
+        entire = F.transform(whole, lambda k: F.struct(F.lit(0).alias("line"), k["license"].alias("license")))
+        return F.array_distinct(F.concat(F.coalesce(own, F.array().cast("array<struct<line: int, license: string>>")), entire))
+
+    return joined.select("key", F.explode(bind(F.filter("known", is_run), rows)).alias("hit")).select(F.col("key").alias(key), "hit.line", "hit.license")

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import re
+import textwrap
 from itertools import combinations
 
 import numpy as np
@@ -236,6 +237,19 @@ def test_license_notices_are_found_in_any_spelling(spark, odd_documents):
     assert licenses.scan_licenses(odd_documents, "doc_id", "text").count() == 0
 
 
+def test_complete_licenses_and_headers_are_found_however_wrapped(spark):
+    full = {p.stem: p.read_text() for p in licenses.TEXTS.glob("full/*.txt")}
+    rows = [(f"{k} {width}", "\n\n".join(p if "copyright (c)" in p.lower() else textwrap.fill(p, width) for p in text.split("\n\n")))
+            for k, text in full.items() for width in (50, 77)] + [(k, text) for k, text in full.items()]
+    header = (licenses.TEXTS / "headers/Apache-2.0.txt").read_text()
+    source = "#!/bin/sh\n# Copyright 2020 Someone\n#\n" + "".join(f"# {line}\n" for line in header.splitlines()) + "echo made up\n"
+    cut = full["MIT"].rsplit("\n", 3)[0]
+    found = licenses.scan_licenses(spark.createDataFrame([*rows, ("source", source), ("cut", cut)], "doc_id string, text string"), "doc_id", "text")
+    got = {tuple(r) for r in found.collect()}
+    assert {(i, k) for i, line, k in got if line == 0} == {(i, i.split()[0]) for i, _ in rows}
+    assert {r for r in got if r[0] in ("source", "cut")} == {("source", 4, "Apache-2.0")}
+
+
 def test_empty_tables_give_empty_results(no_documents, spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     none = spark.createDataFrame([], "item_id bigint, text string")

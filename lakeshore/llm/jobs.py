@@ -120,7 +120,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document."""
-    groups = near_duplicates.near_duplicate_groups(read_named(spark, folder, "documents"), "doc_id", "text")
+    groups = near_duplicates.near_duplicate_groups(read_named(spark, folder, "documents"), "doc_id", "text", min_percent=85)
     kept: Column = F.coalesce(F.col("id") == F.col("component_id"), F.col("representative"))
     return groups.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", kept.alias("kept"))
 

@@ -2,7 +2,7 @@
 
 1. Every whole text becomes a set of hashed five-word shingles, with the minima
    of 192 universal hash functions in 32 bands of 6.  Two texts of similarity
-   0.85 share no band about once in four million pairs.
+   0.8 share no band about 6 times in 100,000 pairs, of 0.85 once in four million.
 2. Texts with equal sets form one class from here on, however many copies it has.
 3. Classes that share a band are linked to the band's smallest class.  The
    connected components of these links are candidate groups: each true link
@@ -27,8 +27,8 @@ from lakeshore.llm import shingles as sh
 from lakeshore.llm.components import connected_components
 from lakeshore.session import fresh_path
 
-MIN_PERCENT = 85
-#: Least share of equal minima at which a pair is compared in full: nearly six standard deviations under the threshold.
+MIN_PERCENT = 80
+#: Least share of equal minima at which a pair is compared in full: over five standard deviations under the threshold.
 MIN_AGREEMENT_GAP = 0.15
 BLOCK_TEXTS, BLOCK_SHINGLES = 1000, 2_000_000
 CHUNK_BYTES = 1 << 20

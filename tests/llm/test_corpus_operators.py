@@ -99,7 +99,8 @@ def test_benchmark_passages_match_brute_force(spark, odd_documents, block_words)
         assert row["contaminated"] == (len(hit) > 0 and 20 * len(hit) >= len(own))
 
 
-def test_near_duplicates_match_brute_force(spark, odd_documents):
+@pytest.mark.parametrize(("percent", "chosen"), [(80, {}), (85, {"min_percent": 85})])
+def test_near_duplicates_match_brute_force(spark, odd_documents, percent, chosen):
     rng = np.random.default_rng(5)
     copies = []
     for i in range(40):
@@ -113,7 +114,7 @@ def test_near_duplicates_match_brute_force(spark, odd_documents):
     for _, text in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
         sets.append({tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set())
-    edges = [(a, b) for a, b in combinations(range(len(rows)), 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    edges = [(a, b) for a, b in combinations(range(len(rows)), 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     root = list(range(len(rows)))
     for _ in rows:
         for a, b in edges:
@@ -122,13 +123,20 @@ def test_near_duplicates_match_brute_force(spark, odd_documents):
     for i, (key, _) in enumerate(rows):
         ids = [rows[j][0] for j in range(len(rows)) if root[j] == root[i] and rows[j][0] is not None]
         expected.append((key, len(sets[i]), min(ids, default=None)))
-    got = near_duplicates.near_duplicate_groups(documents, "doc_id", "text").select("id", "n_shingles", "component_id").collect()
+    got = near_duplicates.near_duplicate_groups(documents, "doc_id", "text", **chosen).select("id", "n_shingles", "component_id").collect()
     assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
-    kept = near_duplicates.drop_near_duplicates(documents, "doc_id", "text")
+    kept = near_duplicates.drop_near_duplicates(documents, "doc_id", "text", **chosen)
     assert kept.columns == documents.columns
     assert kept.count() == len({root[i] for i in range(len(rows)) if sets[i]}) + 3  # the three texts without words
 
 
+def test_texts_over_four_fifths_alike_are_near_duplicates(spark):
+    other = BASE[:40] + ["changed"] + BASE[41:80] + ["changed"] + BASE[81:]  # 106 of 126 shingles in common
+    pair = spark.createDataFrame([(1, " ".join(BASE)), (2, " ".join(other))], "doc_id bigint, text string")
+    assert near_duplicates.drop_near_duplicates(pair, "doc_id", "text").count() == 1
+    assert near_duplicates.drop_near_duplicates(pair, "doc_id", "text", min_percent=85).count() == 2
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(90, 80), (90, 90), (None, 3)], "u bigint, v bigint")
     assert {tuple(r) for r in connected_components(edges).collect()} == {(i, 0) for i in range(51)} | {(90, 80), (80, 80)}

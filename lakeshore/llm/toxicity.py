@@ -7,14 +7,16 @@ about either.  A word's evidence is the difference of its two log-likelihoods,
 a document's the mean over its words, and a logistic curve fitted on labelled
 documents that the models haven't seen turns it into a probability.
 
-Character n-grams are hashed into tables of a fixed size, so the models can be
-broadcast whatever the size of the corpus.
+Every distinct n-gram has its own counts, in Spark tables that grow with the
+corpus.  They are joined to the n-grams of the distinct words, and only the words
+that count as evidence are broadcast to measure the documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,6 @@ from lakeshore.llm.columns import unused_name
 from lakeshore.llm.shingles import mix
 
 ORDER = 6
-TABLE_BITS = 20
 DISCOUNT = 0.75
 #: Weight of the shared model against the counts of one class, in observations.
 STRENGTH = 20
@@ -37,13 +38,15 @@ CLASSES = ("toxic", "ordinary")
 BEGIN, END = 2, 3
 NOT_LETTERS = r"[^\p{L}\p{M}]+"
 PENDING_KEYS = 1 << 21
+#: Log ratios are added up as whole multiples of 1 / UNITS, so a sum doesn't depend on the order of its terms.
+UNITS = 1 << 32
 
 
 @dataclass
 class Grams:
-    """The hashed n-grams of a list of words: one line per length from 1 to ``ORDER``, one column per character.
+    """The n-grams of a list of words: one line per length from 1 to ``ORDER``, one column per character.
 
-    ``gram`` and ``context`` are table places; ``length`` is the longest n-gram
+    ``gram`` and ``context`` are 64-bit hashes; ``length`` is the longest n-gram
     that fits before each character within its word.
     """
 
@@ -59,39 +62,29 @@ def word_grams(words: list[str]) -> Grams:
     word = np.cumsum(codes == BEGIN) - 1
     inside = np.arange(len(codes)) - np.flatnonzero(codes == BEGIN)[word]
     predicted = inside > 0
-    place = np.uint64(64 - TABLE_BITS)
     history, grams, contexts = np.full(len(codes), 1, np.uint64), [], []
     for _ in range(ORDER):
         here = mix(history * np.uint64(0x9E3779B97F4A7C15) + codes)
-        grams.append((here[predicted] >> place).astype(np.int32))
-        contexts.append((mix(history)[predicted] >> place).astype(np.int32))
-        history = np.concatenate([[np.uint64(1)], here[:-1]])
+        grams.append(here[predicted].view(np.int64))
+        contexts.append(history[predicted].view(np.int64))
+        history = np.concatenate([np.ones(1, np.uint64), here[:-1]])
     return Grams(np.stack(grams), np.stack(contexts), np.minimum(inside[predicted] + 1, ORDER), word[predicted])
 
 
+@dataclass
 class BackoffModels:
-    """Hashed counts of n-grams and of their contexts, for both classes and for the shared backoff."""
-
-    def __init__(self, gram_counts: dict[str, np.ndarray], context_counts: dict[str, np.ndarray], followers: dict[str, np.ndarray]):
-        self.gram_counts, self.context_counts, self.followers = gram_counts, context_counts, followers
-
-    def _smoothed(self, kind: str, gram: np.ndarray, context: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        strength = 0 if kind == "shared" else STRENGTH
-        total = self.context_counts[kind][context] + strength
-        seen = np.maximum(self.gram_counts[kind][gram] - DISCOUNT, 0) + (DISCOUNT * self.followers[kind][context] + strength) * lower
-        return np.where(total > 0, seen / np.maximum(total, 1), lower)
-
-    def evidence(self, words: list[str]) -> np.ndarray:
-        """log P(word | toxic) - log P(word | ordinary) of each word."""
-        if not words:
-            return np.empty(0)
-        g = word_grams(words)
-        lower = np.full(len(g.word), 1 / ALPHABET)
-        for k in range(ORDER):
-            lower = np.where(k < g.length, self._smoothed("shared", g.gram[k], g.context[k], lower), lower)
-        top = g.length - 1, np.arange(len(g.word))
-        toxic, ordinary = (self._smoothed(c, g.gram[top], g.context[top], lower) for c in CLASSES)
-        return np.bincount(g.word, np.log(toxic) - np.log(ordinary), len(words))
+    """Counts of n-grams and of their contexts, for both classes and for the shared backoff, and the distinct words behind them."""
+
+    grams: DataFrame
+    contexts: DataFrame
+    words: DataFrame
+
+
+def _smoothed(kind: str, lower: Column) -> Column:
+    strength = 0 if kind == "shared" else STRENGTH
+    total = F.col(f"{kind}_total") + strength
+    seen = F.greatest(F.col(kind) - DISCOUNT, F.lit(0.0)) + (F.col(f"{kind}_followers") * DISCOUNT + strength) * lower
+    return F.when(total > 0, seen / total).otherwise(lower)
 
 
 def letter_words(text: Column) -> Column:
@@ -100,32 +93,50 @@ def letter_words(text: Column) -> Column:
 
 def _gram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(gram, context, toxic, ordinary, shared) sums of a partition's distinct words."""
-    def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def summed(keys: np.ndarray, contexts: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         order = np.argsort(keys, kind="stable")
         distinct, first = np.unique(keys[order], return_index=True)
-        return distinct, np.add.reduceat(values[order], first) if len(first) else values
+        return distinct, contexts[order][first], np.add.reduceat(values[order], first) if len(first) else values
 
-    def rows(keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-        names = ["gram", "context", *CLASSES, "shared"]
-        return pa.RecordBatch.from_arrays([pa.array(keys >> TABLE_BITS), pa.array(keys & ((1 << TABLE_BITS) - 1)), *map(pa.array, values.T)], names)
+    def rows(keys: np.ndarray, contexts: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(contexts), *map(pa.array, values.T)], ["gram", "context", *CLASSES, "shared"])
 
-    keys, values = np.empty(0, np.int64), np.empty((0, 3), np.int64)
+    none = np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, 3), np.int64)
+    pending = none
     for batch in batches:
         g = word_grams(batch.column("word").to_pylist())
         classes = np.stack([np.asarray(batch.column(c)) for c in CLASSES], 1)[g.word]
         for k in range(ORDER):
             own = np.where((g.length == k + 1)[:, None], classes, 0)
             used = k < g.length
-            more = g.gram[k].astype(np.int64) << TABLE_BITS | g.context[k]
-            k1, v1 = summed(more[used], np.column_stack([own, used])[used].astype(np.int64))
-            keys, values = np.concatenate([keys, k1]), np.concatenate([values, v1])
-        if len(keys) > PENDING_KEYS:
-            keys, values = summed(keys, values)
-            if len(keys) > PENDING_KEYS // 2:
-                yield rows(keys, values)
-                keys, values = keys[:0], values[:0]
-    if len(keys):
-        yield rows(*summed(keys, values))
+            more = summed(g.gram[k][used], g.context[k][used], np.column_stack([own, used])[used].astype(np.int64))
+            pending = tuple(np.concatenate(both) for both in zip(pending, more, strict=True))
+        if len(pending[0]) > PENDING_KEYS:
+            pending = summed(*pending)
+            if len(pending[0]) > PENDING_KEYS // 2:
+                yield rows(*pending)
+                pending = none
+    if len(pending[0]):
+        yield rows(*summed(*pending))
+
+
+def _distinct_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(gram, context, lower, size) of the n-grams of each batch of words; ``lower`` is the n-gram without its first character."""
+    for batch in batches:
+        g = word_grams(batch.column("word").to_pylist())
+        for k in range(ORDER):
+            grams, first = np.unique(g.gram[k][k < g.length], return_index=True)
+            at = np.flatnonzero(k < g.length)[first]
+            columns = grams, g.context[k][at], g.gram[max(k - 1, 0)][at], np.full(len(at), k + 1, np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["gram", "context", "lower", "size"])
+
+
+def _longest_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, gram): the longest n-gram before each character of each word."""
+    for batch in batches:
+        g = word_grams(batch.column("word").to_pylist())
+        top = g.gram[g.length - 1, np.arange(len(g.word))]
+        yield pa.RecordBatch.from_arrays([pa.array(np.asarray(batch.column("id"))[g.word]), pa.array(top)], ["id", "gram"])
 
 
 def train_backoff_models(documents: DataFrame, text: str, toxic: Column) -> BackoffModels:
@@ -136,43 +147,57 @@ def train_backoff_models(documents: DataFrame, text: str, toxic: Column) -> Back
     word that has it, so frequent words don't drown the rest.
     """
     words = documents.select(toxic.alias("toxic"), F.explode(letter_words(F.col(text))).alias("word")).filter("word != ''")
-    counts = words.groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("ordinary"))
+    counts = words.groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("ordinary")).checkpoint()
     kinds = [*CLASSES, "shared"]
-    grams = counts.mapInArrow(_gram_rows, "gram bigint, context bigint, toxic bigint, ordinary bigint, shared bigint").groupBy("gram", "context").agg(
-        *[F.sum(k).alias(k) for k in kinds]).checkpoint()
-    by_gram = grams.groupBy("gram").agg(*[F.sum(k).alias(k) for k in kinds]).toArrow()
-    by_context = grams.groupBy("context").agg(*[F.sum(k).alias(k) for k in kinds], *[F.count_if(F.col(k) > 0).alias(f"{k}_followers") for k in kinds]).toArrow()
-
-    def table(found: pa.Table, place: str, name: str) -> np.ndarray:
-        out = np.zeros(1 << TABLE_BITS, np.float32)
-        out[np.asarray(found.column(place))] = np.asarray(found.column(name))
-        return out
-
-    return BackoffModels({k: table(by_gram, "gram", k) for k in kinds}, {k: table(by_context, "context", k) for k in kinds},
-                         {k: table(by_context, "context", f"{k}_followers") for k in kinds})
+    grams = counts.mapInArrow(_gram_rows, "gram bigint, context bigint, toxic bigint, ordinary bigint, shared bigint").groupBy("gram").agg(
+        F.first("context").alias("context"), *[F.sum(k).alias(k) for k in kinds]).checkpoint()
+    contexts = grams.groupBy("context").agg(*[F.sum(k).alias(f"{k}_total") for k in kinds], *[F.count_if(F.col(k) > 0).alias(f"{k}_followers") for k in kinds])
+    return BackoffModels(grams.drop("context"), contexts, counts.select("word"))
+
+
+def telling_words(words: DataFrame, models: BackoffModels, margin: float = MARGIN) -> DataFrame:
+    """(word, excess) of those of the distinct ``words`` whose log P(word | toxic) - log P(word | ordinary) exceeds ``margin``, and by how much."""
+    needed = words.mapInArrow(_distinct_grams, "gram bigint, context bigint, lower bigint, size int").dropDuplicates(["gram"])
+    counted = needed.join(models.grams, "gram", "left").join(models.contexts, "context", "left").drop("context").fillna(0).checkpoint()
+    levels: list[DataFrame] = []
+    for size in range(1, ORDER + 1):
+        level = counted.filter(F.col("size") == size)
+        if levels:
+            level = level.join(levels[-1].select(F.col("gram").alias("lower"), F.col("p").alias("lower_p")), "lower")
+        else:
+            level = level.withColumn("lower_p", F.lit(1 / ALPHABET))
+        level = level.withColumn("p", _smoothed("shared", F.col("lower_p")))
+        toxic, ordinary = (_smoothed(c, F.col("p")) for c in CLASSES)
+        levels.append(level.select("gram", "p", F.round((F.log(toxic) - F.log(ordinary)) * UNITS).cast("bigint").alias("ratio")).checkpoint())
+    ratios = reduce(DataFrame.unionAll, levels).filter("ratio != 0").select("gram", "ratio")
+    known = words.select(F.xxhash64("word").alias("id"), "word")
+    sums = known.mapInArrow(_longest_grams, "id bigint, gram bigint").join(ratios, "gram").groupBy("id").agg((F.sum("ratio") / UNITS - margin).alias("excess"))
+    return known.join(sums.filter("excess > 0"), "id").select("word", "excess")
 
 
 def measure_evidence(documents: DataFrame, text: str, models: BackoffModels, evidence: str = "evidence",
-                     margin: float = MARGIN) -> DataFrame:
+                     margin: float = MARGIN, distinct_words: DataFrame | None = None) -> DataFrame:
     """``documents`` with ``evidence``: the mean over the text's words of what their log-likelihood ratio exceeds ``margin`` by.
 
     NULL, empty and letterless texts have evidence 0.  A column already named ``evidence`` is replaced.
+    ``distinct_words`` (word) saves a pass where all words of ``documents`` are known, as after training on them.
     """
     words = unused_name(documents, "words")
+    if distinct_words is None:
+        distinct_words = documents.select(F.explode(letter_words(F.col(text))).alias("word")).filter("word != ''").distinct()
+    telling = telling_words(distinct_words, models, margin).toArrow()
     source = documents.drop(evidence).withColumn(words, letter_words(F.col(text)))
-    shared = documents.sparkSession.sparkContext.broadcast(models)
+    shared = documents.sparkSession.sparkContext.broadcast(dict(zip(*(c.to_pylist() for c in telling.columns), strict=True)))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        excess = shared.value
         for batch in batches:
             at = batch.schema.get_field_index(words)
             column = batch.column(at)
             table = column.flatten().dictionary_encode()
             distinct = table.dictionary.to_pylist()
             real = np.array([w != "" for w in distinct], bool)
-            ratio = np.zeros(len(distinct))
-            filled = np.flatnonzero(real)
-            for part in np.array_split(filled, len(filled) // 20_000 + 1):
-                ratio[part] = np.maximum(shared.value.evidence([distinct[i] for i in part]) - margin, 0)
+            ratio = np.array([excess.get(w, 0.0) for w in distinct], float)
             owner = np.repeat(np.arange(batch.num_rows), np.asarray(column.value_lengths().fill_null(0)))
             position = np.asarray(table.indices)
             counts = np.bincount(owner, real[position], batch.num_rows) if len(position) else np.zeros(batch.num_rows)

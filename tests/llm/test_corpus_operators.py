@@ -215,6 +215,17 @@ def test_toxicity_of_unseen_texts(spark, odd_documents, no_documents):
     assert {r["evidence"] for r in toxicity.measure_evidence(odd_documents, "text", untrained).collect()} == {0.0}
 
 
+def test_toxic_words_count_among_millions_of_ngrams(spark):
+    rng = np.random.default_rng(6)  # all words are random letters, made up for the test
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyz"))
+    ordinary = ["".join(w) for w in rng.choice(letters, (60_000, 10))]
+    toxic = ["".join(w) for w in rng.choice(letters, (40, 6))]
+    rows = [(i, " ".join(ordinary[i::300] * 20), False) for i in range(300)] + [(1000 + i, f"{w} " * 10, True) for i, w in enumerate(toxic)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic boolean").repartition(8)
+    found = toxicity.measure_evidence(table, "text", toxicity.train_backoff_models(table, "text", F.col("toxic"))).filter("evidence > 0")
+    assert {r["doc_id"] for r in found.collect()} == set(range(1000, 1040))
+
+
 def test_rule_ensemble_on_unseen_texts(spark, odd_documents):
     rng = np.random.default_rng(4)
     rows = [(i, " ".join(rng.choice(BASE, 60) if i % 3 else ["spam!!"] * 60), int(i % 3 > 0)) for i in range(150)]

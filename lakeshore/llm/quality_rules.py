@@ -94,7 +94,7 @@ def log_ratio_table(corpus: DataFrame, text: str, trusted: Column, order: int =
 
 
 def score_documents(documents: DataFrame, text: str, trusted: Column, order: int = 1, n_buckets: int = N_BUCKETS,
-                    min_mean_log_ratio: float = MIN_MEAN_LOG_RATIO, prior: float = PRIOR_GRAMS) -> DataFrame:
+                    min_mean_log_ratio: float = MIN_MEAN_LOG_RATIO, prior: float = PRIOR_GRAMS, corpus: DataFrame | None = None) -> DataFrame:
     """``documents`` with a struct column ``quality`` of measures, score and verdicts.
 
     Fields: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
@@ -103,9 +103,12 @@ def score_documents(documents: DataFrame, text: str, trusted: Column, order: int
     Every row gets a verdict: NULL, empty and blank texts have zero counts and
     fail the base rules; repeated rows are judged alike; a column already named
     ``quality`` is replaced.  An empty table gives an empty result.
+
+    ``corpus`` has the texts and the ``trusted`` mark to count n-grams in, by
+    default ``documents``; with its own, only counting pays for a join that marks them.
     """
     ratios, words, shape = (unused_name(documents, n) for n in ("log_ratios", "words", "shape"))
-    table = log_ratio_table(documents, text, trusted, order, n_buckets, prior)
+    table = log_ratio_table(documents if corpus is None else corpus, text, trusted, order, n_buckets, prior)
     body = F.coalesce(F.col(text), F.lit(""))
 
     def measure(ws: Column) -> Column:
@@ -125,16 +128,7 @@ def score_documents(documents: DataFrame, text: str, trusted: Column, order: int
     return measured.withColumn("quality", judged).drop(*({shape} - {"quality"}))
 
 
-def bounded_keys(labelled: DataFrame, key: str, flag: Column, max_keys: int = 50_000) -> DataFrame:
-    """At most ``max_keys`` distinct keys of rows where ``flag`` holds, picked by hash: always the same ones."""
-    keys = labelled.filter(flag & F.col(key).isNotNull()).select(key).distinct()
-    return keys.orderBy(F.xxhash64(key), key).limit(max_keys)
-
-
-def mark_trusted(documents: DataFrame, labelled: DataFrame, key: str, flag: Column, name: str, max_keys: int = 50_000) -> DataFrame:
-    """``documents`` with a boolean ``name``: its key is among the bounded set of trusted keys.
-
-    At most ``max_keys`` keys are broadcast, so no text is shuffled.
-    """
-    keys = bounded_keys(labelled, key, flag, max_keys).withColumn(name, F.lit(True))
-    return documents.join(F.broadcast(keys), key, "left").withColumn(name, F.coalesce(name, F.lit(False))).select(*documents.columns, name)
+def mark_trusted(documents: DataFrame, labelled: DataFrame, key: str, flag: Column, name: str) -> DataFrame:
+    """``documents`` with a boolean ``name``: its key is among those of the ``labelled`` rows where ``flag`` holds."""
+    keys = labelled.filter(flag & F.col(key).isNotNull()).select(key).distinct().withColumn(name, F.lit(True))
+    return documents.join(keys, key, "left").withColumn(name, F.coalesce(name, F.lit(False))).select(*documents.columns, name)

@@ -68,6 +68,12 @@ def test_quality_ratio_rejects_text_unlike_the_trusted(spark):
     assert kept == {i for i, _ in good}
 
 
+def test_every_trusted_key_counts(spark):
+    table = spark.range(60_000).withColumnRenamed("id", "doc_id")
+    marked = quality_rules.mark_trusted(table, table.withColumn("quality", F.lit(1)), "doc_id", F.col("quality") == 1, "trusted")
+    assert marked.filter("trusted").count() == 60_000
+
+
 def test_fm_index_finds_every_occurrence():
     text = np.random.default_rng(0).integers(1, 4, 300)
     index = FmIndex(text)

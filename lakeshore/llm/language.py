@@ -46,12 +46,10 @@ class LanguageModel:
         return out / np.maximum([len(t) for t in texts], 1)[:, None]
 
 
-def train_language_model(labelled: DataFrame, text: str, language: str, per_language: int = PER_LANGUAGE) -> LanguageModel:
-    """Learns from rows of ``labelled`` with a language and a letter in their text.
+def training_sample(labelled: DataFrame, text: str, language: str, per_language: int = PER_LANGUAGE) -> DataFrame:
+    """(language, excerpt, n): at most ``per_language`` distinct excerpts of each language, numbered from 1.
 
-    Takes one excerpt of 256 characters, at a place set by the text's hash, from
-    at most ``per_language`` rows of each language.  Without any such row the
-    model knows no language.
+    An excerpt has 256 characters, at a place set by the hash of its text, which also sets the order.
     """
     size = F.greatest(F.length(text) - EXCERPT, F.lit(0)) + 1
     excerpts = labelled.filter(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
@@ -61,7 +59,18 @@ def train_language_model(labelled: DataFrame, text: str, language: str, per_lang
     # the first of all are among the first of each group of input partitions, so no task reads a language whole
     for keys in (["language", "part"], ["language"]):
         order = Window.partitionBy(*keys).orderBy("place", "excerpt")
-        excerpts = excerpts.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_language)
+        distinct = excerpts.groupBy(*keys, "excerpt").agg(F.min("place").alias("place"))
+        excerpts = distinct.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_language)
+    return excerpts.select("language", "excerpt", "n")
+
+
+def train_language_model(labelled: DataFrame, text: str, language: str, per_language: int = PER_LANGUAGE) -> LanguageModel:
+    """Learns from rows of ``labelled`` with a language and a letter in their text.
+
+    Takes at most ``per_language`` distinct excerpts of each language.  Without any
+    such row the model knows no language.
+    """
+    excerpts = training_sample(labelled, text, language, per_language)
     rows = excerpts.orderBy("language", "n").collect()
     languages = sorted({r["language"] for r in rows})
     if not languages:

@@ -207,6 +207,13 @@ def test_language_of_unseen_texts(spark, odd_documents, no_documents):
     assert {r["language"]["predicted"] for r in language.identify_languages(odd_documents, "text", unknown).collect()} == {"und"}
 
 
+def test_copies_take_one_place_in_the_language_sample(spark):
+    rows = [("the same text", "aa")] * 500 + [(f"text {i}", "aa") for i in range(30)]
+    table = spark.createDataFrame(rows, "text string, lang string").repartition(8)
+    sample = [r["excerpt"] for r in language.training_sample(table, "text", "lang", 31).collect()]
+    assert sorted(sample) == sorted({t for t, _ in rows})
+
+
 def test_toxicity_of_unseen_texts(spark, odd_documents, no_documents):
     rng = np.random.default_rng(3)  # "grolk" is a made-up insult
     rows = [(i, " ".join([*rng.choice(BASE, 40), *(["grolk"] if i % 4 == 0 else [])]).replace("w", "word "), i % 4 == 0) for i in range(200)]

@@ -10,7 +10,7 @@ from __future__ import annotations
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeshore.llm import bpe, decontamination, jobs, near_duplicates
+from lakeshore.llm import bpe, decontamination, jobs, language, near_duplicates
 from lakeshore.session import fresh_path, read_named
 
 #: Least mean probability of the likeliest language at which a document stays.
@@ -23,9 +23,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language is recognised."""
+    """Documents whose language is recognised; all with a letter if no document tells a language to learn."""
+    model = jobs.language_model(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     sure = (F.col("language.predicted") != "und") & (F.col("language.score") >= MIN_LANGUAGE_SCORE)
-    return jobs.with_language(docs).filter(sure).drop("language")
+    return language.identify_languages(docs, "text", model).filter(sure).drop("language")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -83,15 +83,15 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", "quality.*")
 
 
-def with_language(documents: DataFrame) -> DataFrame:
-    """``documents`` with the ``language`` struct, learned from four fifths of those with a known language."""
-    model = language.train_language_model(documents.filter(id_bucket(F.col("doc_id"), 5) != 0), "text", "lang")
-    return language.identify_languages(documents, "text", model)
+def language_model(documents: DataFrame) -> language.LanguageModel:
+    """Learned from four fifths of the documents with a known language."""
+    return language.train_language_model(documents.filter(id_bucket(F.col("doc_id"), 5) != 0), "text", "lang")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document."""
-    labelled = with_language(read_named(spark, folder, "documents").select("doc_id", "text", "lang"))
+    documents = read_named(spark, folder, "documents").select("doc_id", "text", "lang")
+    labelled = language.identify_languages(documents, "text", language_model(documents))
     return labelled.select("doc_id", (id_bucket(F.col("doc_id"), 5) == 0).alias("held_out"), F.col("language.predicted").alias("lang_pred"),
                            F.col("language.score").alias("score"))
 

@@ -15,6 +15,7 @@ import pyspark.sql.functions as F
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from lakeshore.llm import (bpe, decontamination, elias_fano, language, licenses, near_duplicates, quality_rules, rule_ensemble, sharding,
                            token_files, toxicity)
 from lakeshore.llm.byte_gru import ByteGru
@@ -214,6 +215,11 @@ def test_copies_take_one_place_in_the_language_sample(spark):
     assert sorted(sample) == sorted({t for t, _ in rows})
 
 
+def test_documents_stay_where_no_language_can_be_learned(spark):
+    table = spark.createDataFrame([(1, "some text", None), (2, "других слов", None), (3, "12 !", None), (4, None, None)], "doc_id bigint, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, table, "").collect()} == {1, 2}
+
+
 def test_toxicity_of_unseen_texts(spark, odd_documents, no_documents):
     rng = np.random.default_rng(3)  # "grolk" is a made-up insult
     rows = [(i, " ".join([*rng.choice(BASE, 40), *(["grolk"] if i % 4 == 0 else [])]).replace("w", "word "), i % 4 == 0) for i in range(200)]

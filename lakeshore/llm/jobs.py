@@ -13,8 +13,8 @@ import numpy as np
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from lakeshore.llm import (bpe, decontamination, language, licenses, near_duplicates, quality_rules, rule_ensemble, sharding, token_files,
-                           toxicity)
+from lakeshore.llm import (bpe, decontamination, filter_audit, frequency_filter, language, licenses, near_duplicates, quality_rules, rule_ensemble,
+                           sharding, source_terms, token_files, toxicity)
 from lakeshore.llm.columns import id_bucket
 from lakeshore.session import fresh_path, read_named, work_dir
 
@@ -134,3 +134,26 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Known licence texts and notices that are a document's whole text or a run of its lines."""
     return licenses.scan_licenses(read_named(spark, folder, "documents"), "doc_id", "text")
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove per language, at each step of every order they can run in."""
+    failures = filter_audit.text_failures(read_named(spark, folder, "documents"), "doc_id", "text", "lang").withColumnRenamed("id", "doc_id")
+    for label in ("quality", "toxic"):
+        failures = failures.join(labels_by_document(spark, folder, label), "doc_id", "left")
+    watched = failures.select("part", "failed", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    return filter_audit.audit_filter_orders(watched, "part", "failed", "ABCDE", ["good", "toxic"])
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a language model learned from six sevenths of them."""
+    documents = read_named(spark, folder, "documents").select("doc_id", "text")
+    model = frequency_filter.train_frequency_filter(documents.filter(F.coalesce(id_bucket(F.col("doc_id"), 7) != 2, F.lit(True))), "text")
+    scores = frequency_filter.score_texts(documents, "doc_id", "text", model)
+    return scores.select(F.col("id").alias("doc_id"), F.coalesce(id_bucket(F.col("id"), 7) == 2, F.lit(False)).alias("held_out"), "n_tokens", "n_known",
+                         F.lit(model.n_tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def source_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How the vocabularies of the sources of each language differ."""
+    return source_terms.source_divergence(read_named(spark, folder, "documents"), "text", "lang", "source")

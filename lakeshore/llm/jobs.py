@@ -72,9 +72,8 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def judged_by_rules(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """``documents`` with the ``quality`` struct of the quality rules; texts labelled good are the trusted ones."""
-    labels = read_named(spark, folder, "labels")
-    marked = quality_rules.mark_trusted(documents.select("doc_id", "text"), labels, "doc_id", F.col("quality") == 1, "_trusted")
-    return quality_rules.score_documents(documents, "text", F.col("_trusted"), corpus=marked)
+    good = read_named(spark, folder, "labels").filter("quality = 1").select("doc_id")
+    return quality_rules.score_documents(documents, "text", quality_rules.count_grams_by_key(documents, "doc_id", "text", good))
 
 
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,18 +72,33 @@ def duplicate_lines(text: Column) -> Column:
     return bind(lines, lambda ls: F.size(ls) - F.size(F.array_distinct(ls)))
 
 
-def log_ratio_table(corpus: DataFrame, text: str, trusted: Column, order: int = 1, n_buckets: int = N_BUCKETS,
-                    prior: float = PRIOR_GRAMS) -> DataFrame:
-    """One row with ``log_ratios``: per bucket, log P(trusted) - log P(raw corpus).
-
-    ``trusted`` marks the rows of ``corpus`` that estimate the target; all rows
-    estimate the raw distribution.  The target starts from ``prior`` n-grams in raw
-    proportions, so few trusted texts leave every ratio near 0.
-    Without trusted text or without any text every ratio is 0.
-    """
+def count_grams(corpus: DataFrame, text: str, trusted: Column, order: int = 1, n_buckets: int = N_BUCKETS) -> DataFrame:
+    """(bucket, raw, target): n-grams of all rows of ``corpus``, and of those that ``trusted`` marks."""
     grams = corpus.select(trusted.alias("trusted"), F.explode(ngrams(whitespace_words(F.col(text)), order)).alias("gram"))
-    counts = grams.groupBy(bucket_of(F.col("gram"), n_buckets).alias("bucket")).agg(F.count("*").alias("raw"), F.count_if("trusted").alias("target"))
-    every = corpus.sparkSession.range(n_buckets).select(F.col("id").cast("int").alias("bucket"))
+    return grams.groupBy(bucket_of(F.col("gram"), n_buckets).alias("bucket")).agg(F.count("*").alias("raw"), F.count_if("trusted").alias("target"))
+
+
+def count_grams_by_key(corpus: DataFrame, key: str, text: str, trusted_keys: DataFrame, order: int = 1, n_buckets: int = N_BUCKETS) -> DataFrame:
+    """Like :func:`count_grams`, with the trusted rows given by the keys in the one column of ``trusted_keys``.
+
+    Texts never move: a document meets the keys as a list of bucket numbers.
+    Both sides grow with the corpus, so neither is broadcast.
+    """
+    raw = count_grams(corpus, text, F.lit(False), order, n_buckets).drop("target")
+    buckets = F.transform(ngrams(whitespace_words(F.col(text)), order), lambda gram: bucket_of(gram, n_buckets))
+    keys = trusted_keys.toDF("key").filter("key is not null").distinct().hint("merge")
+    good = corpus.select(F.col(key).alias("key"), buckets.alias("buckets")).filter("key is not null").join(keys, "key")
+    return raw.join(good.select(F.explode("buckets").alias("bucket")).groupBy("bucket").agg(F.count("*").alias("target")), "bucket", "left")
+
+
+def log_ratio_table(counts: DataFrame, n_buckets: int = N_BUCKETS, prior: float = PRIOR_GRAMS) -> DataFrame:
+    """One row with ``log_ratios``: per bucket of ``counts``, log P(trusted) - log P(raw corpus).
+
+    The target starts from ``prior`` n-grams in raw proportions, so few trusted
+    texts leave every ratio near 0.  Without trusted text or without any text
+    every ratio is 0.
+    """
+    every = counts.sparkSession.range(n_buckets).select(F.col("id").cast("int").alias("bucket"))
     table = every.join(counts, "bucket", "left").select(
         "bucket", F.coalesce("raw", F.lit(0)).alias("raw"), F.coalesce("target", F.lit(0)).alias("target"))
     row = table.agg(F.sort_array(F.collect_list(F.struct("bucket", "raw", "target"))).alias("b"),
@@ -93,8 +108,8 @@ def log_ratio_table(corpus: DataFrame, text: str, trusted: Column, order: int =
         F.log(share + (1 - share) * (b["target"] / F.col("n_target")) / (b["raw"] / F.col("n_raw"))))).alias("log_ratios"))
 
 
-def score_documents(documents: DataFrame, text: str, trusted: Column, order: int = 1, n_buckets: int = N_BUCKETS,
-                    min_mean_log_ratio: float = MIN_MEAN_LOG_RATIO, prior: float = PRIOR_GRAMS, corpus: DataFrame | None = None) -> DataFrame:
+def score_documents(documents: DataFrame, text: str, counts: DataFrame, order: int = 1, n_buckets: int = N_BUCKETS,
+                    min_mean_log_ratio: float = MIN_MEAN_LOG_RATIO, prior: float = PRIOR_GRAMS) -> DataFrame:
     """``documents`` with a struct column ``quality`` of measures, score and verdicts.
 
     Fields: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
@@ -104,11 +119,11 @@ def score_documents(documents: DataFrame, text: str, trusted: Column, order: int
     fail the base rules; repeated rows are judged alike; a column already named
     ``quality`` is replaced.  An empty table gives an empty result.
 
-    ``corpus`` has the texts and the ``trusted`` mark to count n-grams in, by
-    default ``documents``; with its own, only counting pays for a join that marks them.
+    ``counts`` are the n-grams of the corpus and of its trusted part, by
+    :func:`count_grams` or :func:`count_grams_by_key` with the same ``order`` and ``n_buckets``.
     """
-    ratios, words, shape = (unused_name(documents, n) for n in ("log_ratios", "words", "shape"))
-    table = log_ratio_table(documents if corpus is None else corpus, text, trusted, order, n_buckets, prior)
+    ratios, judged = (unused_name(documents, n) for n in ("log_ratios", "judged"))
+    table = log_ratio_table(counts, n_buckets, prior)
     body = F.coalesce(F.col(text), F.lit(""))
 
     def measure(ws: Column) -> Column:
@@ -121,14 +136,9 @@ def score_documents(documents: DataFrame, text: str, trusted: Column, order: int
             repeated_window_words(ws).cast("long").alias("n_repeat_words"),
             (total / F.greatest(F.size(ws) - order + 1, F.lit(1))).alias("mean_log_ratio"))
 
-    measured = documents.withColumn(ratios, table.scalar()).withColumn(shape, bind(whitespace_words(F.col(text)), measure)).drop(ratios)
-    m = F.col(shape)
-    failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])
-    judged = m.withField("base_failed", failed).withField("kept", ~failed & (m["mean_log_ratio"] >= min_mean_log_ratio))
-    return measured.withColumn("quality", judged).drop(*({shape} - {"quality"}))
-
+    def judge(m: Column) -> Column:
+        failed = (m["n_words"] < MIN_WORDS) | (100 * m["n_repeat_words"] > MAX_REPEATED_PERCENT * m["n_words"])
+        return m.withField("base_failed", failed).withField("kept", ~failed & (m["mean_log_ratio"] >= min_mean_log_ratio))
 
-def mark_trusted(documents: DataFrame, labelled: DataFrame, key: str, flag: Column, name: str) -> DataFrame:
-    """``documents`` with a boolean ``name``: its key is among those of the ``labelled`` rows where ``flag`` holds."""
-    keys = labelled.filter(flag & F.col(key).isNotNull()).select(key).distinct().withColumn(name, F.lit(True))
-    return documents.join(keys, key, "left").withColumn(name, F.coalesce(name, F.lit(False))).select(*documents.columns, name)
+    scored = documents.withColumn(ratios, table.scalar()).withColumn(judged, bind(bind(whitespace_words(F.col(text)), measure), judge))
+    return scored.drop(ratios, "quality").withColumnRenamed(judged, "quality")

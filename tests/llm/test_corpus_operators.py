@@ -44,7 +44,7 @@ def no_documents(spark):
 
 
 def test_quality_measures_match_brute_force(odd_documents):
-    got = quality_rules.score_documents(odd_documents, "text", F.lit(False)).select("text", "quality.*").collect()
+    got = quality_rules.score_documents(odd_documents, "text", quality_rules.count_grams(odd_documents, "text", F.lit(False))).select("text", "quality.*").collect()
     assert len(got) == odd_documents.count()
     for row in got:
         text = row["text"] or ""
@@ -64,17 +64,13 @@ def test_quality_ratio_rejects_text_unlike_the_trusted(spark):
     bad = [(100 + i, " ".join(f"{w}%%{i}" for w in BASE[:80])) for i in range(5)]
     table = spark.createDataFrame(good + bad, "doc_id bigint, text string")
     labels = spark.createDataFrame([(i, 1) for i in range(20)] + [(None, 1)], "doc_id bigint, quality int")
-    marked = quality_rules.mark_trusted(table, labels, "doc_id", F.col("quality") == 1, "trusted")
-    kept = {r["doc_id"] for r in quality_rules.score_documents(marked, "text", F.col("trusted"), prior=100).filter("quality.kept").collect()}
+    counts = quality_rules.count_grams_by_key(table, "doc_id", "text", labels.select("doc_id"))
+    marked = table.select("text", F.coalesce(F.col("doc_id") < 20, F.lit(False)).alias("good"))
+    assert sorted(counts.fillna(0).collect()) == sorted(quality_rules.count_grams(marked, "text", F.col("good")).collect())
+    kept = {r["doc_id"] for r in quality_rules.score_documents(table, "text", counts, prior=100).filter("quality.kept").collect()}
     assert kept == {i for i, _ in good}
 
 
-def test_every_trusted_key_counts(spark):
-    table = spark.range(60_000).withColumnRenamed("id", "doc_id")
-    marked = quality_rules.mark_trusted(table, table.withColumn("quality", F.lit(1)), "doc_id", F.col("quality") == 1, "trusted")
-    assert marked.filter("trusted").count() == 60_000
-
-
 def test_fm_index_finds_every_occurrence():
     text = np.random.default_rng(0).integers(1, 4, 300)
     index = FmIndex(text)
@@ -291,7 +287,7 @@ def test_complete_licenses_and_headers_are_found_however_wrapped(spark):
 def test_empty_tables_give_empty_results(no_documents, spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     none = spark.createDataFrame([], "item_id bigint, text string")
-    for result in (quality_rules.score_documents(no_documents, "text", F.lit(True)), decontamination.find_benchmark_passages(no_documents, "text", none),
+    for result in (quality_rules.score_documents(no_documents, "text", quality_rules.count_grams(no_documents, "text", F.lit(True))), decontamination.find_benchmark_passages(no_documents, "text", none),
                    near_duplicates.near_duplicate_groups(no_documents, "doc_id", "text"), bpe.encode_texts(no_documents, "text", path),
                    sharding.assign_shards(no_documents, ["doc_id"], ["a"]), licenses.scan_licenses(no_documents, "doc_id", "text")):
         assert result.count() == 0

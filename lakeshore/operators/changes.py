@@ -62,6 +62,13 @@ def dedupe_latest(
     return checked.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
 
 
+def conflicting_keys(df: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
+    """Keys with several different rows at their latest ``ts``; exact copies don't count."""
+    latest = df.withColumn("__rk", F.rank().over(Window.partitionBy(*keys).orderBy(F.col(ts).desc()))).filter("__rk = 1").drop("__rk")
+    whole = F.struct(*df.columns)
+    return latest.groupBy(*keys).agg(F.min(whole).alias("__lo"), F.max(whole).alias("__hi")).filter("NOT __lo <=> __hi").select(*keys)
+
+
 def _key_match(t: str, s: str, keys: Sequence[str]) -> Column:
     cond = None
     for k in keys:
@@ -392,7 +399,8 @@ def prune_history(history: DataFrame, keys: Sequence[str], cutoff) -> DataFrame:
 
     Rows committed after the cutoff stay unchanged.  Of the rest, each key keeps
     only its latest change at the cutoff (before-images ignored, a non-delete
-    outranking a delete within a version), and only if it is not a delete.
+    outranking a delete within a version, and a stated type an otherwise equal
+    NULL), and only if it is not a delete.
     """
     cut = F.lit(cutoff).cast(history.schema[COMMIT_TS].dataType)
     later = history.filter(F.col(COMMIT_TS) > cut)
@@ -400,7 +408,7 @@ def prune_history(history: DataFrame, keys: Sequence[str], cutoff) -> DataFrame:
         "__type", F.coalesce(F.col(CHANGE_TYPE), F.lit("insert")))
     early = early.filter(F.col("__type") != "update_preimage")
     values = [c for c in history.columns if c not in (*keys, CHANGE_TYPE, VERSION, COMMIT_TS)]
-    order = [F.col(VERSION).desc(), *change_rank("__type"), *[F.col(c).desc() for c in values]]
+    order = [F.col(VERSION).desc(), *change_rank("__type"), *[F.col(c).desc() for c in values], F.col(CHANGE_TYPE).desc_nulls_last()]
     last = dedupe_latest(early, keys, order).filter(F.col("__type") != "delete").drop("__type")
     return later.unionByName(last)
 

@@ -106,6 +106,38 @@ def compact(df: DataFrame, dst: str, n_files: int, fmt: str = "parquet") -> None
     df.repartition(n_files).write.mode("errorifexists").format(fmt).save(dst)
 
 
+def merge_small_files(spark: SparkSession, path: str, dst: str, target_bytes: int) -> DataFrame:
+    """Merge the Parquet files under ``path`` that are smaller than ``target_bytes`` into files of about that size.
+
+    Larger files are neither read nor moved.  The merged files go to ``dst/files``,
+    and the list of the files that now make up the table, (path, rewritten), to
+    ``dst/manifest`` once they are complete.  Until then, and for readers that
+    started before, the old files remain as they were; removing them is up to
+    the table's owner.  Returns the table by :func:`read_merged`.
+    """
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").load(path).select("path", "length")
+    files = {r["path"]: r["length"] for r in found.collect()}
+    small = sorted(p for p, size in files.items() if size < target_bytes)
+    listed = [(p, False) for p in sorted(files.keys() - set(small))]
+    if small:
+        rows = spark.read.option("mergeSchema", True).parquet(*small)
+        rows.repartition(-(-sum(files[p] for p in small) // target_bytes)).write.parquet(f"{dst}/files")
+        listed.append((f"{dst}/files", True))
+    spark.createDataFrame(listed, "path string, rewritten boolean").coalesce(1).write.parquet(f"{dst}/manifest")
+    return read_merged(spark, dst)
+
+
+def read_merged(spark: SparkSession, dst: str) -> DataFrame:
+    """The table that a manifest of :func:`merge_small_files` lists; ``rewritten`` marks the rows of merged files."""
+    listed = spark.read.parquet(f"{dst}/manifest").collect()
+    parts = []
+    for rewritten in (False, True):
+        paths = [r["path"] for r in listed if r["rewritten"] == rewritten]
+        if paths:
+            parts.append(spark.read.option("mergeSchema", True).parquet(*paths).withColumn("rewritten", F.lit(rewritten)))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
+
+
 def _normalized_bits(col: Column, lo: Column, hi: Column, bits: int) -> Column:
     span = F.greatest(hi - lo, F.lit(1))
     scaled = F.floor((col - lo).cast("double") * F.lit((1 << bits) - 1) / span)

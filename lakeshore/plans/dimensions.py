@@ -41,6 +41,17 @@ def latest_updates(updates: DataFrame, keys: list[str]) -> DataFrame:
     return CH.dedupe_latest(updates, keys, [F.col("updated_at").desc()], fail_on_conflict=True)
 
 
+def latest_staff_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Staff changes reduced to the latest per id; among ties the greatest department, then age, then first name counts.
+
+    Ids whose latest changes differ are stored as a report, and their number is logged.
+    """
+    updates = read_named(spark, root, "staff_updates")
+    disputed = _store(spark, CH.conflicting_keys(updates, ["employee_id"], "updated_at"), "staff_conflicts")
+    log.info("%d employee ids have latest changes that differ", disputed.count())
+    return CH.dedupe_latest(updates, ["employee_id"], [F.col(c).desc_nulls_last() for c in ("updated_at", "department", "age", "first_name")])
+
+
 def staff_delete_where(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite staff without rows where department = 'Audit' and age > 60 (unknown keeps the row)."""
     s = staff(spark, root)
@@ -67,14 +78,14 @@ def guarded_staff_delete(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_staff_if_newer(spark: SparkSession, root: str) -> DataFrame:
     """Merge staff changes by id, updating department only for strictly newer changes; insert new ids."""
-    src = latest_updates(read_named(spark, root, "staff_updates"), ["employee_id"])
+    src = latest_staff_updates(spark, root)
     out = CH.upsert_if_newer(staff(spark, root), src, ["employee_id"], "updated_at", ["department"])
     return _store(spark, out, "staff")
 
 
 def scd1_staff_department(spark: SparkSession, root: str, now: str = "2025-01-01 00:00:00") -> DataFrame:
     """Type 1 on department: every match takes the source value and ``updated_at = now``."""
-    src = latest_updates(read_named(spark, root, "staff_updates"), ["employee_id"]).select("employee_id", "department")
+    src = latest_staff_updates(spark, root).select("employee_id", "department")
     out = CH.scd1(staff(spark, root), src, ["employee_id"], ["department"], ts_ntz(now))
     return _store(spark, out, "staff")
 

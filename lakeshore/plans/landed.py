@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -58,21 +58,48 @@ def emp_csv_bad_rows(spark: SparkSession, root: str) -> DataFrame:
 def dated_csv_etl(spark: SparkSession, root: str, edl_eff_dt: str = "20240101") -> DataFrame:
     """Parse one day's employee files, drop incomplete records, store them as that day's partition.
 
-    Records need an EmployeeID and a FirstName.  Malformed records are counted
-    (the count is logged) and dropped.
+    Records need an EmployeeID and a FirstName.  Malformed records are dropped and
+    counted while the partition is written, and the count is logged.
     The partition is written with dynamic overwrite, so other days stay.
     """
     lines = emp_lines(spark, root, rf"emp\_{edl_eff_dt}\_%.csv")
     columns = LD.header_union(lines)
-    log.info("dated_csv_etl %s: %d malformed records dropped", edl_eff_dt, LD.count_malformed(lines))
-    records = LD.landed_records(lines, columns, mode="drop", keep=())
-    records = records.filter(F.col("EmployeeID").isNotNull() & F.col("FirstName").isNotNull())
+    seen = Observation("landed records")
+    records = LD.landed_records(lines, columns, mode="keep", keep=()).observe(seen, F.count("corrupt_record").alias("malformed"))
+    records = records.filter("corrupt_record is null").drop("corrupt_record").filter(F.col("EmployeeID").isNotNull() & F.col("FirstName").isNotNull())
     path = fresh_path(spark, "emp_daily")
     L.load_partition(records, path, "edl_eff_dt", edl_eff_dt)
+    log.info("dated_csv_etl %s: %d malformed records dropped", edl_eff_dt, seen.get["malformed"])
     schema = StructType([StructField(c, StringType()) for c in columns] + [StructField("edl_eff_dt", StringType())])
     return spark.read.schema(schema).parquet(path).filter(F.col("edl_eff_dt") == edl_eff_dt)
 
 
+def emp_full_load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Load every employee file into the partition of its date and account for each of its lines.
+
+    Lines are classified once.  Well-formed, complete records replace the
+    partitions of the dates they belong to and are counted while they are
+    written; a count that differs from the audit's stops the job before the audit
+    rows are appended.
+    """
+    lines = emp_lines(spark, root)
+    columns = LD.header_union(lines)
+    base = fresh_path(spark, "emp_full_load")
+    day = F.get(F.split("file_name", "_"), F.lit(1)).alias("edl_eff_dt")
+    LD.classified_lines(lines, columns, required=("EmployeeID", "FirstName")).select("*", day).write.parquet(f"{base}/lines")
+    stored, written = spark.read.parquet(f"{base}/lines"), Observation("written records")
+    loaded = stored.filter("class = 'loaded'").select("file_name", "line_no", *columns, "edl_eff_dt")
+    (loaded.observe(written, F.count("*").alias("n")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("edl_eff_dt").parquet(f"{base}/records"))
+    classes = [F.count_if(F.col("class") == c).alias(f"{c}_lines") for c in ("blank", "malformed", "incomplete", "loaded")]
+    audit = stored.groupBy("file_name", "edl_eff_dt").agg(F.count("*").alias("total_lines"), *classes).checkpoint()
+    expected = audit.agg(F.sum("loaded_lines")).first()[0] or 0
+    if written.get["n"] != expected:
+        raise RuntimeError(f"{written.get['n']} records written, {expected} expected")
+    audit.write.mode("append").parquet(f"{base}/audit")
+    return spark.read.parquet(f"{base}/audit")
+
+
 def append_evolving_emp(spark: SparkSession, root: str) -> DataFrame:
     """Append the June, then the July employee batches (which add Email) to one table and read it back."""
     path = fresh_path(spark, "emp_evolving")

@@ -92,11 +92,16 @@ def stock_ratios(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stock_max_gain(spark: SparkSession, root: str) -> DataFrame:
-    """Largest rise of each key's stock level over an earlier low, never below 0."""
+    """Largest rise of each key's stock level over an earlier low, never below 0.
+
+    Within a version an insert comes before an after-image, and of equal types
+    the larger stock, so the order of a version's rows never counts as a rise.
+    """
     rows = feed(spark, root)
     rows = rows.filter(F.coalesce(F.col(CH.CHANGE_TYPE), F.lit("insert")).isin("insert", "update_postimage"))
     segment = F.floor(F.col(CH.VERSION) / 1024)
-    return max_gain(rows, KEYS, [CH.VERSION, "stock"], "stock", "max_gain", segment=segment)
+    rows = rows.withColumn("updated", F.coalesce(F.col(CH.CHANGE_TYPE) == "update_postimage", F.lit(False))).withColumn("below", -F.col("stock"))
+    return max_gain(rows, KEYS, [CH.VERSION, "updated", "below"], "stock", "max_gain", segment=segment)
 
 
 def pinned_country_order(spark: SparkSession, root: str, pinned: str = "Estova") -> DataFrame:

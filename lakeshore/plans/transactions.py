@@ -12,7 +12,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions import columns as C
@@ -417,3 +417,26 @@ def txn_daily_null_profile(spark: SparkSession, root: str) -> DataFrame:
     per_day = t.groupBy("eff_dt").agg(F.count("*").alias("n_rows"),
                                       *[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
     return per_day.unpivot(["eff_dt", "n_rows"], cols, "column_name", "null_count")
+
+
+def month_close_restatement(spark: SparkSession, root: str, days_open: int = 3) -> DataFrame:
+    """Each month's figures when it was closed, ``days_open`` days after its end, against those of today.
+
+    A version of a transaction stands for its month at close if it had arrived by
+    then and the next one had not, and stands for it now if there is no next one.
+    """
+    versions = txns(spark, root).select("txn_id", "ingested_at", "eff_dt", "amount")
+    following = F.lead("ingested_at").over(Window.partitionBy("txn_id").orderBy("ingested_at"))
+    # copies share their time of arrival, so only the last of them has a later successor
+    versions = versions.withColumn("next_at", following).filter("next_at is null or next_at > ingested_at")
+    closing = F.date_add(F.last_day("eff_dt"), days_open + 1).cast("timestamp_ntz")
+    known = (F.col("ingested_at") < closing) & (F.col("next_at").isNull() | (F.col("next_at") >= closing))
+    rows = versions.select("txn_id", F.date_format("eff_dt", "yyyy-MM").alias("txn_month"), "amount", known.alias("closed"), F.col("next_at").isNull().alias("current"))
+    per_txn = rows.filter("closed or current").groupBy("txn_id", "txn_month").agg(
+        F.max("closed").alias("closed"), F.max("current").alias("current"), F.max(F.when(F.col("closed"), F.col("amount"))).alias("closed_amount"),
+        F.max(F.when(F.col("current"), F.col("amount"))).alias("current_amount"))
+    return per_txn.groupBy("txn_month").agg(
+        F.count_if("closed").alias("closed_txns"), F.count_if("current").alias("current_txns"),
+        F.sum("closed_amount").cast("decimal(28,2)").alias("closed_amount"), F.sum("current_amount").cast("decimal(28,2)").alias("current_amount"),
+        F.count_if(F.col("current") & ~F.col("closed")).alias("late_txns"), F.count_if(F.col("closed") & ~F.col("current")).alias("withdrawn_txns"),
+        F.count_if(F.col("closed") & F.col("current") & ~F.col("closed_amount").eqNullSafe(F.col("current_amount"))).alias("changed_txns"))

@@ -95,10 +95,20 @@ def landed_records(lines: DataFrame, columns: list[str] | None = None, mode: str
     return parsed.select(*out)
 
 
-def count_malformed(lines: DataFrame, sep: str = ",", file_col: str = "file_name", no_col: str = "line_no",
-                    line_col: str = "line") -> int:
-    """Number of malformed record lines (one scalar)."""
-    return split_landed(lines, sep, file_col, no_col, line_col).filter(~F.col(WELL_FORMED)).count()
+def classified_lines(lines: DataFrame, columns: list[str], required: tuple[str, ...], sep: str = ",") -> DataFrame:
+    """(file_name, line_no, class, *columns): every line with what it is and, for well-formed records, its fields.
+
+    ``class`` is ``header``, ``blank``, ``malformed``, ``incomplete`` (a ``required`` field is empty
+    or absent) or ``loaded``; each line has one, tested in this order.
+    """
+    pattern = re.escape(sep)
+    headers = lines.filter("line_no = 1").dropDuplicates(["file_name"]).select("file_name", F.split("line", pattern, -1).alias(HEADER))
+    split = lines.join(headers, "file_name", "left").withColumn(FIELDS, F.split("line", pattern, -1))
+    rows = split.withColumn(WELL_FORMED, F.coalesce(F.size(FIELDS) == F.size(HEADER), F.lit(False)) & (F.col("line_no") != 1))
+    lacks = F.greatest(*(_field(c).isNull() for c in required), F.lit(False))
+    kind = (F.when(F.col("line_no") == 1, "header").when(F.col("line").rlike(r"^\s*$"), "blank").when(~F.col(WELL_FORMED), "malformed")
+            .when(lacks, "incomplete").otherwise("loaded"))
+    return rows.select("file_name", "line_no", kind.alias("class"), *(_field(c).alias(c) for c in columns))
 
 
 def header_names(lines: DataFrame, sep: str = ",", no_col: str = "line_no", line_col: str = "line",

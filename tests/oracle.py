@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["card_txns", "party_records", "unit_dim", "unit_updates", "staff", "staff_updates", "stock_feed",
-          "api_pages", "landed_lines", "customer", "orders", "nation", "region"]
+          "api_pages", "landed_lines", "customer", "orders", "lineitem", "nation", "region"]
 
 
 def duck_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -2,24 +2,36 @@
 
 Each stage takes (spark, docs, folder) and returns a DataFrame, which is stored
 before the next stage reads it.  All but the last return the columns of
-``documents``; the last returns every remaining document with its token ids.
+``documents``, extra ones and NULLs included; the last returns every remaining
+document with its token ids.  Repeated rows are one document from the near
+duplicates on, and an empty table stays empty.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pyspark.sql.functions as F
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from lakeshore.llm import bpe, decontamination, jobs, language, near_duplicates
+from lakeshore.llm.columns import unused_name
 from lakeshore.session import fresh_path, read_named
 
 #: Least mean probability of the likeliest language at which a document stays.
 MIN_LANGUAGE_SCORE = 0.3
 
 
+def _kept(docs: DataFrame, column: str, judge: Callable[[DataFrame], DataFrame], rule: Column) -> DataFrame:
+    """The rows of ``docs`` whose verdict, which ``judge`` adds as ``column``, passes ``rule``; a column of that name is kept."""
+    spare = unused_name(docs, column)
+    judged = judge(docs.withColumnRenamed(column, spare))
+    return judged.filter(rule).drop(column).withColumnRenamed(spare, column).select(*docs.columns)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return jobs.judged_by_rules(spark, docs, folder).filter("quality.kept").drop("quality")
+    """Documents that pass the quality rules; NULL, empty and short texts don't."""
+    return _kept(docs, "quality", lambda d: jobs.judged_by_rules(spark, d, folder), F.col("quality.kept"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,7 +40,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     if not model.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
     sure = (F.col("language.predicted") != "und") & (F.col("language.score") >= MIN_LANGUAGE_SCORE)
-    return language.identify_languages(docs, "text", model).filter(sure).drop("language")
+    return _kept(docs, "language", lambda d: language.identify_languages(d, "text", model), sure)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,8 +50,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of which less than one word in twenty repeats the benchmark."""
-    found = decontamination.find_benchmark_passages(docs, "text", read_named(spark, folder, "benchmark"))
-    return found.filter(~F.col("contamination.contaminated")).drop("contamination")
+    benchmark = read_named(spark, folder, "benchmark")
+    return _kept(docs, "contamination", lambda d: decontamination.find_benchmark_passages(d, "text", benchmark), ~F.col("contamination.contaminated"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -34,7 +34,8 @@ from lakeshore.llm.word_table import binary_rows
 from lakeshore.session import fresh_path
 
 STRENGTH = 100.0
-BITS, PROBES = 12, 8
+#: Bits of the filter for every entry, and bits that an entry sets: fewer than one in a hundred other n-grams find theirs set.
+BITS, PROBES = 16, 5
 #: Smallest count of each quantised level, from 1.
 LEVELS = np.unique(np.ceil(1.5 ** np.arange(100)).clip(max=2.0 ** 62)).astype(np.int64)
 #: The count that a level stands for, from level 0.
@@ -43,7 +44,7 @@ COUNTS = np.concatenate([[0.0], (LEVELS[:-1] + LEVELS[1:] - 1) / 2, LEVELS[-1:]]
 BLOCK_TEXT, PASS_BYTES = 1 << 23, 1 << 26
 #: Words with at least this share of all tokens, so at most so many words, are known in every pass.
 COMMON = 1 << 18
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 20
 #: Logarithms are added up as whole multiples of 1 / UNITS, so a sum doesn't depend on the order of its terms.
 UNITS = 1 << 36
 END = np.uint64(0x9E3779B97F4A7C15)
@@ -66,36 +67,34 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def positions(grams: np.ndarray, level: np.ndarray | int, size: np.ndarray | int) -> Iterator[np.ndarray]:
-    """The ``PROBES`` bits of n-grams at a level, in filters of ``size`` bits."""
-    h = mix(grams + np.asarray(level, np.uint64) * _STEP)
-    step = (h >> np.uint64(32)) | np.uint64(1)
-    for _ in range(PROBES):
-        yield ((h & _LOW) * np.asarray(size, np.uint64)) >> np.uint64(32)
-        h = h + step
+def entries(grams: np.ndarray, level: int, size: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """Of n-grams at a level, in filters of ``size`` words of 64 bits: the word of each, and the ``PROBES`` bits it sets there."""
+    h = mix(grams + np.full(1, level, np.uint64) * _STEP)
+    bits = np.zeros(len(h), np.uint64)
+    for i in range(PROBES):
+        bits |= np.uint64(1) << ((h >> np.uint64(32 + 6 * i)) & np.uint64(63))
+    return (((h & _LOW) * np.asarray(size, np.uint64)) >> np.uint64(32)).astype(np.int64), bits
 
 
 def filled_filter(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The bits of a filter that holds these n-grams with their quantised counts, packed into bytes."""
+    """A filter, in words of 64 bits, that holds these n-grams with their quantised counts."""
     levels = np.searchsorted(LEVELS, counts, "right")
-    bits = np.zeros(-(-int(BITS * levels.sum() + 1) // 8) * 8, bool)
+    filled = np.zeros(int(levels.sum()) * BITS // 64 + 1, np.uint64)
     for level in range(1, int(levels.max(initial=0)) + 1):
-        for at in positions(grams[levels >= level], level, len(bits)):
-            bits[at] = True
-    return np.packbits(bits, bitorder="little")
+        np.bitwise_or.at(filled, *entries(grams[levels >= level], level, len(filled)))
+    return filled
 
 
 def probed_counts(grams: np.ndarray, filters: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """Count of each n-gram by the filter of ``size`` bits that starts at byte ``begin`` of ``filters``."""
-    levels, asked, level = np.zeros(len(grams), np.int64), np.arange(len(grams)), 1
-    while len(asked) and level <= len(LEVELS):
-        grams_left, shift = positions(grams[asked], level, size[asked]), begin[asked]
-        found = np.ones(len(asked), bool)
-        for at in grams_left:
-            found &= (filters[shift + (at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-        asked = asked[found]
+    """Count of each n-gram by the filter of ``size`` words that starts at word ``begin`` of ``filters``."""
+    levels, asked = np.zeros(len(grams), np.int8), np.arange(len(grams))
+    for level in range(1, len(LEVELS) + 1):
+        word, bits = entries(grams, level, size)
+        found = filters[begin + word] & bits == bits
+        asked, grams, begin, size = asked[found], grams[found], begin[found], size[found]
+        if not len(asked):
+            break
         levels[asked] = level
-        level += 1
     return COUNTS[levels]
 
 
@@ -179,7 +178,7 @@ def train_frequency_filter(corpus: DataFrame, text: str, pass_bytes: int = PASS_
         pairs, pair_counts = _unpacked(table.filter(pc.invert(table.column("words"))))
         bits = filled_filter(np.concatenate([words, pairs]), np.concatenate([counts, pair_counts]))
         return pa.table({"block": table.column("block")[:1], "keys": [words.tobytes()], "counts": [counts.tobytes()], "bits": [bits.tobytes()],
-                         "size": [16 * len(words) + len(bits)]})
+                         "size": [16 * len(words) + bits.nbytes]})
 
     path = fresh_path(spark, "frequency_filter")
     counted = texts.mapInArrow(count_pairs, PACKED).unionByName(words.select("block", "words", "keys", "counts"))
@@ -188,17 +187,18 @@ def train_frequency_filter(corpus: DataFrame, text: str, pass_bytes: int = PASS_
     return FrequencyFilter(path, n_blocks, max(-(-size // pass_bytes), 1), n_tokens, n_words, common, common_counts)
 
 
-def _add_terms(texts: DataFrame, model: FrequencyFilter, number: int) -> DataFrame:
-    """The terms of every text that need the blocks of one pass."""
+def _add_terms(texts: DataFrame, model: FrequencyFilter, number: int, stored: str) -> None:
+    """Append to ``stored`` the terms of every text that need the blocks of one pass."""
     spark = texts.sparkSession
     loaded = spark.read.parquet(model.path).filter(F.col("block") % model.n_passes == number).drop("size").toArrow()
     words, counts = _unpacked(loaded)
     bits = loaded.column("bits").to_pylist()
     begins, sizes = np.zeros(-(-model.n_blocks // model.n_passes), np.int64), np.ones(-(-model.n_blocks // model.n_passes), np.int64)
     index = np.asarray(loaded.column("block"), np.int64) // model.n_passes
-    lengths = np.array([len(b) for b in bits], np.int64)
-    begins[index], sizes[index] = np.cumsum(lengths) - lengths, 8 * lengths
-    shared = spark.sparkContext.broadcast((words, counts, np.frombuffer(b"".join(bits) or bytes(1), np.uint8), begins, sizes))
+    lengths = np.array([len(b) // 8 for b in bits], np.int64)
+    begins[index], sizes[index] = np.cumsum(lengths) - lengths, lengths
+    shared = spark.sparkContext.broadcast((words, counts, np.frombuffer(b"".join(bits) or bytes(8), np.uint64), begins, sizes))
+    del loaded, bits
     common, common_counts = model.common, COUNTS[np.searchsorted(LEVELS, model.common_counts, "right")]
     n_blocks, n_passes, total = model.n_blocks, model.n_passes, model.n_tokens + model.n_words + 1
 
@@ -236,7 +236,9 @@ def _add_terms(texts: DataFrame, model: FrequencyFilter, number: int) -> DataFra
             yield pa.RecordBatch.from_arrays([part.column("id"), part.column("text_key"), pa.array(lengths, pa.int64()), *map(pa.array, sums)],
                                              ["id", "text_key", "n_tokens", "n_known", "base", "score"])
 
-    return texts.mapInArrow(score, f"id {texts.schema['id'].dataType.simpleString()}, text_key bigint, n_tokens bigint, n_known bigint, base bigint, score bigint")
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, text_key bigint, n_tokens bigint, n_known bigint, base bigint, score bigint"
+    texts.mapInArrow(score, schema).write.mode("append").parquet(stored)
+    shared.destroy()
 
 
 def score_texts(documents: DataFrame, key: str, text: str, model: FrequencyFilter) -> DataFrame:
@@ -253,7 +255,7 @@ def score_texts(documents: DataFrame, key: str, text: str, model: FrequencyFilte
     texts = documents.select(F.col(key).alias("id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
     stored = fresh_path(spark, "text_terms")
     for number in range(model.n_passes):
-        _add_terms(texts, model, number).write.mode("append").parquet(stored)
+        _add_terms(texts, model, number, stored)
     rows = F.count("*") / model.n_passes
     wide = [(F.sum(F.col(c).cast("decimal(20,0)")) / rows).cast("decimal(20,0)").alias(c) for c in ("n_known", "base", "score")]
     totals = spark.read.parquet(stored).groupBy("id", "text_key").agg(F.first("n_tokens").alias("n_tokens"), rows.cast("int").alias("rows"), *wide)

@@ -10,10 +10,10 @@ import pyarrow as pa
 def text_chunks(batches: Iterator[pa.RecordBatch], text: str, size: int) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Parts of each batch with about ``size`` bytes of text, or one longer text; NULL counts as empty."""
     for batch in batches:
-        texts = [(t or "").encode("utf-8", "replace") for t in batch.column(text).to_pylist()]
-        begin = total = 0
-        for i, t in enumerate(texts):
-            total += len(t)
-            if total >= size or i == len(texts) - 1:
-                yield batch.slice(begin, i + 1 - begin), texts[begin:i + 1]
-                begin, total = i + 1, 0
+        begin, total, texts = 0, 0, []
+        for i, value in enumerate(batch.column(text)):
+            texts.append(value.as_buffer().to_pybytes() if value.is_valid else b"")
+            total += len(texts[-1])
+            if total >= size or i == batch.num_rows - 1:
+                yield batch.slice(begin, i + 1 - begin), texts
+                begin, total, texts = i + 1, 0, []

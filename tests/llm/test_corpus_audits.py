@@ -139,7 +139,7 @@ def test_filter_returns_quantised_counts():
     grams = frequency_filter.mix(np.arange(20_000, dtype=np.uint64))
     counts = 1 + np.arange(10_000) ** 2 // 1000
     bits = frequency_filter.filled_filter(grams[:10_000], counts)
-    got = frequency_filter.probed_counts(grams, bits, np.zeros(20_000, np.int64), np.full(20_000, 8 * len(bits)))
+    got = frequency_filter.probed_counts(grams, bits, np.zeros(20_000, np.int64), np.full(20_000, len(bits)))
     assert (got[:10_000] >= counts / 1.5).all() and np.mean(got[:10_000] <= counts * 1.5) > 0.98
     assert np.mean(got[10_000:] == 0) > 0.98
 

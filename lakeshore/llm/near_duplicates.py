@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyspark.sql.functions as F
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from lakeshore.llm import shingles as sh
 from lakeshore.llm.components import connected_components
@@ -152,9 +152,14 @@ def near_duplicate_groups(documents: DataFrame, key: str, text: str, min_percent
 
 
 def drop_near_duplicates(documents: DataFrame, key: str, text: str, min_percent: int = MIN_PERCENT) -> DataFrame:
-    """``documents`` with one document of each near-duplicate group, columns unchanged."""
-    keep = near_duplicate_groups(documents, key, text, min_percent).filter("representative").select(
-        F.col("id").alias("_keep_id"), F.col("text_key").alias("_keep_text")).distinct()
-    rows = documents.select(F.struct("*").alias("_row"), F.col(key).alias("_id"), F.xxhash64(text).alias("_text"))
-    kept = rows.join(keep, F.col("_id").eqNullSafe(F.col("_keep_id")) & (F.col("_text") == F.col("_keep_text")), "left_semi")
-    return kept.dropDuplicates(["_id", "_text"]).select("_row.*")
+    """``documents`` with one document of each near-duplicate group, columns unchanged.
+
+    Rows repeated in full count as one document.  Both steps that move whole
+    documents go by the same hashes of key and text, so these move once.
+    """
+    def hashes(key: str, text_key: Column) -> list[Column]:
+        return [F.xxhash64(F.lit(seed), F.col(key).isNull(), F.col(key), text_key).alias(f"_hash{seed}") for seed in (0, 1)]
+
+    keep = near_duplicate_groups(documents, key, text, min_percent).filter("representative").select(hashes("id", F.col("text_key")))
+    rows = documents.select(F.struct("*").alias("_row"), *hashes(key, F.xxhash64(text)))
+    return rows.join(keep.hint("merge"), ["_hash0", "_hash1"], "left_semi").dropDuplicates(["_hash0", "_hash1"]).select("_row.*")

@@ -37,7 +37,7 @@ ALPHABET = 128
 CLASSES = ("toxic", "ordinary")
 BEGIN, END = 2, 3
 NOT_LETTERS = r"[^\p{L}\p{M}]+"
-PENDING_KEYS = 1 << 21
+PENDING_KEYS = 1 << 20
 #: Log ratios are added up as whole multiples of 1 / UNITS, so a sum doesn't depend on the order of its terms.
 UNITS = 1 << 32
 
@@ -92,16 +92,16 @@ def letter_words(text: Column) -> Column:
 
 
 def _gram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(gram, context, toxic, ordinary, shared) sums of a partition's distinct words."""
+    """(gram, context, lower, size, toxic, ordinary, shared) sums of a partition's distinct words; ``lower`` is the n-gram without its first character."""
     def summed(keys: np.ndarray, contexts: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         order = np.argsort(keys, kind="stable")
         distinct, first = np.unique(keys[order], return_index=True)
         return distinct, contexts[order][first], np.add.reduceat(values[order], first) if len(first) else values
 
     def rows(keys: np.ndarray, contexts: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(contexts), *map(pa.array, values.T)], ["gram", "context", *CLASSES, "shared"])
+        return pa.RecordBatch.from_arrays(list(map(pa.array, (keys, *contexts.T, *values.T))), ["gram", "context", "lower", "size", *CLASSES, "shared"])
 
-    none = np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, 3), np.int64)
+    none = np.empty(0, np.int64), np.empty((0, 3), np.int64), np.empty((0, 3), np.int64)
     pending = none
     for batch in batches:
         g = word_grams(batch.column("word").to_pylist())
@@ -109,7 +109,8 @@ def _gram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k in range(ORDER):
             own = np.where((g.length == k + 1)[:, None], classes, 0)
             used = k < g.length
-            more = summed(g.gram[k][used], g.context[k][used], np.column_stack([own, used])[used].astype(np.int64))
+            parts = np.column_stack([g.context[k][used], g.gram[max(k - 1, 0)][used], np.full(used.sum(), k + 1)])
+            more = summed(g.gram[k][used], parts, np.column_stack([own, used])[used].astype(np.int64))
             pending = tuple(np.concatenate(both) for both in zip(pending, more, strict=True))
         if len(pending[0]) > PENDING_KEYS:
             pending = summed(*pending)
@@ -149,16 +150,22 @@ def train_backoff_models(documents: DataFrame, text: str, toxic: Column) -> Back
     words = documents.select(toxic.alias("toxic"), F.explode(letter_words(F.col(text))).alias("word")).filter("word != ''")
     counts = words.groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("ordinary")).checkpoint()
     kinds = [*CLASSES, "shared"]
-    grams = counts.mapInArrow(_gram_rows, "gram bigint, context bigint, toxic bigint, ordinary bigint, shared bigint").groupBy("gram").agg(
-        F.first("context").alias("context"), *[F.sum(k).alias(k) for k in kinds]).checkpoint()
+    grams = counts.mapInArrow(_gram_rows, "gram bigint, context bigint, lower bigint, size bigint, toxic bigint, ordinary bigint, shared bigint").groupBy("gram").agg(
+        *[F.first(c).alias(c) for c in ("context", "lower", "size")], *[F.sum(k).alias(k) for k in kinds]).checkpoint()
     contexts = grams.groupBy("context").agg(*[F.sum(k).alias(f"{k}_total") for k in kinds], *[F.count_if(F.col(k) > 0).alias(f"{k}_followers") for k in kinds])
-    return BackoffModels(grams.drop("context"), contexts, counts.select("word"))
+    return BackoffModels(grams, contexts, counts.select("word"))
 
 
 def telling_words(words: DataFrame, models: BackoffModels, margin: float = MARGIN) -> DataFrame:
-    """(word, excess) of those of the distinct ``words`` whose log P(word | toxic) - log P(word | ordinary) exceeds ``margin``, and by how much."""
-    needed = words.mapInArrow(_distinct_grams, "gram bigint, context bigint, lower bigint, size int").dropDuplicates(["gram"])
-    counted = needed.join(models.grams, "gram", "left").join(models.contexts, "context", "left").drop("context").fillna(0).checkpoint()
+    """(word, excess) of those of the distinct ``words`` whose log P(word | toxic) - log P(word | ordinary) exceeds ``margin``, and by how much.
+
+    The n-grams of ``models.words`` all have counts, so these need no table of their own.
+    """
+    needed = models.grams
+    if words is not models.words:
+        distinct = words.mapInArrow(_distinct_grams, "gram bigint, context bigint, lower bigint, size int").dropDuplicates(["gram"])
+        needed = distinct.join(models.grams.drop("context", "lower", "size"), "gram", "left")
+    counted = needed.join(models.contexts, "context", "left").drop("context").fillna(0).checkpoint()
     levels: list[DataFrame] = []
     for size in range(1, ORDER + 1):
         level = counted.filter(F.col("size") == size)

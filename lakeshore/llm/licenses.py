@@ -3,9 +3,9 @@
 Canonical text is lower case, without copyright lines and punctuation, with one
 spelling for words that are written in two ways and single spaces.  Known are
 complete licence texts, the usual file headers and one-line notices.  Any run of
-consecutive lines can be one of them, however it is wrapped: a line that begins
-like a known notice is looked up in a hash join, and the digest of as much text
-as the notice has decides.  All of it is DataFrame functions.
+consecutive lines can be one of them, however it is wrapped: where a line begins
+like a known notice, the digest of as much text as that notice has is taken, and
+a hash join with the known digests decides.  All of it is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -99,37 +99,45 @@ def scan_licenses(documents: DataFrame, key: str, text: str, notices: dict[str,
     """
     spark = documents.sparkSession
     texts = canonical_notices(spark, known_notices() if notices is None else notices)
-    width, longest = min((len(t) for t, _ in texts), default=1), max((len(t) for t, _ in texts), default=1)
-    by_start = defaultdict(list)
-    for notice, license_ in texts:
-        by_start[notice[:width]].append((len(notice), hashlib.sha256(notice.encode()).hexdigest(), license_))
-    known = spark.createDataFrame(list(by_start.items()), "start string, known array<struct<size: int, digest: string, license: string>>")
+    width = min((len(t) for t, _ in texts), default=1)
+    sizes, by_license = defaultdict(set), defaultdict(list)
+    for notice, license_ in sorted(texts, key=lambda t: len(t[0])):
+        sizes[notice[:width]].add(len(notice))
+        by_license[license_].append(hashlib.sha256(notice.encode()).hexdigest())
+    known = spark.createDataFrame([(digest, license_, digests[:i]) for license_, digests in by_license.items() for i, digest in enumerate(digests)],
+                                  "digest string, license string, shorter array<string>")
     # a line shorter than that can begin a notice too, if it ends where a word of the notice does
-    openings = sorted({start[:end] for start in by_start for end in [*(m.start() for m in re.finditer(" ", start)), width]})
+    openings = sorted({start[:end] for start in sizes for end in [*(m.start() for m in re.finditer(" ", start)), width]})
+    sizes_by_start = F.create_map(*[F.lit(x) if isinstance(x, str) else F.array(*map(F.lit, sorted(x))).cast("array<int>")
+                                    for entry in (sizes or {"": ()}).items() for x in entry])
 
-    def candidates(lines: Column) -> Column:
-        places = F.transform(lines, lambda x, i: F.when(F.left(x["text"], F.lit(width)).isin(openings), i + 1))
-        return F.struct(lines.alias("lines"), F.filter(places, lambda at: at.isNotNull()).alias("places"))
+    def digests(lines: Column) -> Column:
+        """For each line that begins like a notice: the digests of the text from there on, as long as such notices are."""
+        def runs(text: Column, at: Column) -> Column:
+            # a line has a character at least, so as many lines as a notice has characters hold it
+            start = F.left(F.array_join(F.slice(text, at, F.lit(width)), " "), F.lit(width))
 
-    several = F.contains(F.col(text), F.lit("\n")).alias("several")
-    measured = documents.select(F.col(key).alias("key"), several, bind(filled_lines(F.col(text)), candidates).alias("found"))
-    begun = measured.select("key", "several", F.col("found.lines").alias("lines"), F.explode_outer("found.places").alias("at")).filter("at is not null")
+            def run(size: Column) -> Column:
+                def ended(found: Column) -> Column:
+                    digest = F.sha2(F.translate(F.left(found, size), "\n", " "), 256)
+                    return F.when(F.substring(found, size + 1, F.lit(1)).isin("", "\n"), F.struct(digest.alias("digest"), (F.length(found) == size).alias("last")))
 
-    def run(most: int, separator: str) -> Column:
-        return F.array_join(F.slice(F.col("lines")["text"], F.col("at"), F.lit(most)), separator)
+                return bind(F.array_join(F.slice(text, at, size + 1), "\n"), ended)
 
-    # a line has a character at least, so as many lines as a notice has characters hold it
-    joined = begun.withColumn("start", F.left(run(width, " "), F.lit(width))).join(F.broadcast(known), "start").withColumn("run", run(longest, "\n"))
-    line = F.get(F.col("lines"), F.col("at") - 1)["line"]
+            return F.filter(F.transform(F.try_element_at(sizes_by_start, start), run), lambda r: r.isNotNull())
 
-    def is_run(k: Column) -> Column:
-        ends = F.substring(F.col("run"), k["size"] + 1, F.lit(1)).isin("", "\n")
-        return ends & (F.sha2(F.translate(F.left(F.col("run"), k["size"]), "\n", " "), 256) == k["digest"])
+        def places(text: Column) -> Column:
+            begun = F.transform(lines, lambda x, i: F.when(F.left(x["text"], F.lit(width)).isin(openings), F.struct(
+                x["line"].alias("line"), (i == 0).alias("first"), runs(text, i + 1).alias("runs"))))
+            return F.filter(begun, lambda p: F.size(p["runs"]) > 0)
 
-    def rows(same: Column) -> Column:
-        whole = F.filter(same, lambda k: (F.col("at") == 1) & (F.length("run") == k["size"]))
-        own = F.when(F.col("several"), F.transform(same, lambda k: F.struct(line.alias("line"), k["license"].alias("license"))))
-        entire = F.transform(whole, lambda k: F.struct(F.lit(0).alias("line"), k["license"].alias("license")))
-        return F.array_distinct(F.concat(F.coalesce(own, F.array().cast("array<struct<line: int, license: string>>")), entire))
+        return bind(lines["text"], places)
 
-    return joined.select("key", F.explode(bind(F.filter("known", is_run), rows)).alias("hit")).select(F.col("key").alias(key), "hit.line", "hit.license")
+    several = F.contains(F.col(text), F.lit("\n")).alias("several")
+    begun = documents.select(F.col(key).alias("key"), several, F.explode(bind(filled_lines(F.col(text)), digests)).alias("place"))
+    runs = begun.select("key", "several", "place.line", "place.first", F.col("place.runs.digest").alias("digests"), F.explode("place.runs").alias("run"))
+    found = runs.withColumn("digest", F.col("run.digest")).join(F.broadcast(known), "digest")
+    # of notices that mean the same licence and begin on one line, the shortest counts
+    own = F.when(F.col("several") & ~F.arrays_overlap("digests", "shorter"), F.col("line"))
+    entire = F.when(F.col("first") & F.col("run.last"), F.lit(0))
+    return found.select("key", F.explode(F.array_compact(F.array(own, entire))).alias("line"), "license").withColumnRenamed("key", key)

@@ -29,6 +29,8 @@ from lakeshore.llm.word_table import binary_rows, joined_ids
 
 END_ID = 2
 BLOCK_IDS = 1_000_000
+#: Longest piece of text, in characters, whose ids are remembered.
+REMEMBERED = 32
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: ASCII punctuation but for the apostrophe, which can start a contraction.
 MARKS = r"!-&(-/:-@\[-`{-~"
@@ -41,7 +43,7 @@ def word_encoder(path: str) -> Callable[[str], list[int]]:
     """Token ids of a piece of text by the tokenizer file at ``path``.
 
     Plain Latin words, which normalising can only lower, go straight to the
-    tokenizer's model; recent ones are remembered.
+    tokenizer's model.  Recent pieces are remembered unless they are long.
     """
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
@@ -53,8 +55,15 @@ def word_encoder(path: str) -> Callable[[str], list[int]]:
     def encode_plain(word: str) -> list[int]:
         return [t.id for t in tokenizer.model.tokenize("".join(map(as_character.__getitem__, word.encode())))]
 
-    def encode(word: str) -> list[int]:
-        return encode_plain(word.lower()) if plain(word) else tokenizer.encode(word, add_special_tokens=False).ids
+    def encode_any(piece: str) -> list[int]:
+        return tokenizer.encode(piece, add_special_tokens=False).ids
+
+    encode_short = lru_cache(maxsize=1 << 17)(encode_any)
+
+    def encode(piece: str) -> list[int]:
+        if plain(piece):
+            return encode_plain(piece.lower())
+        return (encode_short if len(piece) <= REMEMBERED else encode_any)(piece)
 
     return encode
 

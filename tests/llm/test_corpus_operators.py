@@ -271,6 +271,12 @@ def test_license_notices_are_found_in_any_spelling(spark, odd_documents):
     assert licenses.scan_licenses(odd_documents, "doc_id", "text").count() == 0
 
 
+def test_long_text_of_nothing_but_notices(spark):
+    notices = "\n".join(["Licensed under the MIT License."] * 100_000)
+    found = licenses.scan_licenses(spark.createDataFrame([(1, notices)], "doc_id bigint, text string"), "doc_id", "text")
+    assert found.select(F.count("*"), F.min("line"), F.max("line"), F.count_distinct("line")).first() == (100_000, 1, 100_000, 100_000)
+
+
 def test_complete_licenses_and_headers_are_found_however_wrapped(spark):
     full = {p.stem: p.read_text() for p in licenses.TEXTS.glob("full/*.txt")}
     rows = [(f"{k} {width}", "\n\n".join(p if "copyright (c)" in p.lower() else textwrap.fill(p, width) for p in text.split("\n\n")))

@@ -246,15 +246,12 @@ def scd3(target: DataFrame, source: DataFrame, keys: Sequence[str], col: str, pr
     return j.select(*out)
 
 
-def incremental_load(target: DataFrame | None, source: DataFrame, keys: Sequence[str], ts: str, mark=None):
-    """Upsert the rows of ``source`` later than the high-water ``mark``.
+def newer_rows(source: DataFrame, ts: str, mark=None):
+    """``(rows, new_mark)``: the rows of ``source`` later than the high-water ``mark``, all of them when it is None.
 
-    Returns ``(new_table, new_mark)``.  The batch is every row with ``ts`` after
-    ``mark`` (all rows when ``mark`` is None), reduced to the latest ``ts`` per
-    key; batch rows replace their key's row in every column.  The new mark is
-    the batch's largest ``ts``, or the old mark for an empty batch; it is one
-    scalar aggregate, fixed before the merge so a concurrent landing cannot
-    move it.
+    The new mark is their largest ``ts``, or the old mark if there are none.  It
+    is one scalar aggregate, and an upper bound of the rows, so what lands while
+    they are being used waits for the next run.
     """
     ts_type = source.schema[ts].dataType
     if isinstance(mark, str):
@@ -264,18 +261,21 @@ def incremental_load(target: DataFrame | None, source: DataFrame, keys: Sequence
         # wall-clock text, so no session or machine time zone shifts the bound
         return F.lit(value.isoformat(sep=" ") if isinstance(value, datetime) else value).cast(ts_type)
 
-    batch = source if mark is None else source.filter(F.col(ts) > literal(mark))
-    new_mark = batch.agg(F.max(ts)).first()[0]
-    if new_mark is None:
-        new_mark = mark
-    else:
-        # the upper bound is fixed before the merge: rows landing later wait for the next run
-        batch = batch.filter(F.col(ts) <= literal(new_mark))
+    rows = source if mark is None else source.filter(F.col(ts) > literal(mark))
+    new_mark = rows.agg(F.max(ts)).first()[0]
+    return (rows, mark) if new_mark is None else (rows.filter(F.col(ts) <= literal(new_mark)), new_mark)
+
+
+def incremental_load(target: DataFrame | None, source: DataFrame, keys: Sequence[str], ts: str, mark=None):
+    """Upsert the rows of ``source`` later than the high-water ``mark``.
+
+    Returns ``(new_table, new_mark)``.  The batch is what :func:`newer_rows`
+    finds, reduced to the latest ``ts`` per key; batch rows replace their key's
+    row in every column.
+    """
+    batch, new_mark = newer_rows(source, ts, mark)
     batch = dedupe_latest(batch, keys, [F.col(ts).desc()])
-    if target is None:
-        return batch, new_mark
-    merged = upsert(target, batch, keys)
-    return merged, new_mark
+    return (batch if target is None else upsert(target, batch, keys)), new_mark
 
 
 def delete_where(df: DataFrame, cond: Column) -> DataFrame:

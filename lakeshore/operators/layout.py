@@ -138,10 +138,15 @@ def read_merged(spark: SparkSession, dst: str) -> DataFrame:
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
 
 
-def _normalized_bits(col: Column, lo: Column, hi: Column, bits: int) -> Column:
-    span = F.greatest(hi - lo, F.lit(1))
-    scaled = F.floor((col - lo).cast("double") * F.lit((1 << bits) - 1) / span)
-    return F.coalesce(scaled.cast("long"), F.lit(0).cast("long"))
+def quantile_band(value: Column, bounds: Sequence[int]) -> Column:
+    """How many of the ascending ``bounds`` are at or below ``value``, by binary search; 0 for NULL."""
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(value < bounds[middle], search(low, middle)).otherwise(search(middle + 1, high))
+
+    return F.when(value.isNull(), 0).otherwise(search(0, len(bounds)))
 
 
 def z_value(cols: Sequence[Column], bits: int = 16) -> Column:
@@ -155,22 +160,23 @@ def z_value(cols: Sequence[Column], bits: int = 16) -> Column:
     return z
 
 
-def cluster_by(df: DataFrame, dst: str, cols: Sequence[str], n_files: int, bits: int = 16) -> None:
+def cluster_by(df: DataFrame, dst: str, cols: Sequence[str], n_files: int, bits: int = 6) -> None:
     """Rewrite so rows close in all of ``cols`` share files (a Z-order layout).
 
-    Each column is scaled to ``bits`` bits using its min and max (one aggregate),
-    the bits are interleaved into one key, and rows are range partitioned and
-    sorted on it; Parquet min/max statistics then skip files for filters on any
-    of the columns.
+    Each column is cut at its approximate quantiles (one aggregate for all) into
+    ``2 ** bits`` bands of about as many rows each, so neither outliers nor dense
+    stretches spoil the layout.  The bits of the bands are interleaved into one
+    key, and rows are range partitioned and sorted on it, then on the columns
+    themselves; Parquet min/max statistics then skip files for filters on any of
+    the columns.
     """
     numeric = {c: (F.col(c).cast("long") if df.schema[c].dataType.typeName() not in ("date", "timestamp", "timestamp_ntz")
                    else F.unix_date(F.col(c)) if df.schema[c].dataType.typeName() == "date"
                    else F.unix_micros(F.col(c).cast("timestamp"))) for c in cols}
-    bounds = df.agg(*[F.min(e).alias(f"lo_{c}") for c, e in numeric.items()],
-                    *[F.max(e).alias(f"hi_{c}") for c, e in numeric.items()]).first()
-    scaled = [_normalized_bits(e, F.lit(bounds[f"lo_{c}"]), F.lit(bounds[f"hi_{c}"]), bits) for c, e in numeric.items()]
-    keyed = df.withColumn("__z", z_value(scaled, bits))
-    (keyed.repartitionByRange(n_files, "__z").sortWithinPartitions("__z").drop("__z")
+    shares = [i / (1 << bits) for i in range(1, 1 << bits)]
+    bounds = df.agg(*[F.percentile_approx(e, shares, 100 << bits).alias(c) for c, e in numeric.items()]).first()
+    keyed = df.withColumn("__z", z_value([quantile_band(e, bounds[c] or []) for c, e in numeric.items()], bits))
+    (keyed.repartitionByRange(n_files, "__z", *cols).sortWithinPartitions("__z", *cols).drop("__z")
      .write.mode("errorifexists").parquet(dst))
 
 

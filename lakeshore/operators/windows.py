@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeshore.session import work_dir
+
 UNB = Window.unboundedPreceding
 UNF = Window.unboundedFollowing
 
@@ -70,37 +72,41 @@ def with_ranks(df: DataFrame, keys: Sequence[str], order: Sequence[Column], tieb
 
 
 def ranks_by_value_desc(df: DataFrame, keys: Sequence[str], value: str, tiebreak: str,
-                        segment: Column | None = None, row_no: str = "row_no", rank: str = "rank",
-                        dense: str = "dense_rank") -> DataFrame:
-    """Row number, rank and dense rank by ``value`` descending (NULLs last) per key.
-
-    ``segment`` must be a non-decreasing function of ``value`` that is NULL
-    exactly when ``value`` is NULL (for example ``floor(value)``).  Ranks are
-    computed inside each (key, segment) and shifted by the row and distinct
-    value counts of all segments with larger values.
+                        row_no: str = "row_no", rank: str = "rank", dense: str = "dense_rank") -> DataFrame:
+    """Row number, rank and dense rank by ``value`` descending (NULLs last) per key, however many rows a key or a value has.
+
+    Rows are cut into ranges of (keys, value, ``tiebreak``), so a large key, and
+    even one frequent value of it, spans several tasks.  Each range ranks its own
+    rows; one summary row per key and range then tells how many rows and distinct
+    values lie before it, and where a value began that continues from the range
+    before.  The ranges are checkpointed, as their borders come from a sample.
     """
-    if segment is None:
-        return with_ranks(df, keys, [F.col(value).desc_nulls_last()], [F.col(tiebreak).asc()],
-                          row_no, rank, dense)
-    # NULL values form the last segment; a flag plus a non-NULL segment value keeps
-    # the join keys plain equalities, so the windowed side is not shuffled again.
-    seg_type = df.select(segment.alias("s")).schema["s"].dataType
-    bands = df.withColumns({"__sn": F.col(value).isNull(), "__seg": F.coalesce(segment, F.lit(0).cast(seg_type))})
-    part = [*keys, "__sn", "__seg"]
-    w_rows = Window.partitionBy(*part).orderBy(F.col(value).desc_nulls_last(), F.col(tiebreak).asc())
-    w_vals = Window.partitionBy(*part).orderBy(F.col(value).desc_nulls_last())
-    d = bands.select("*", F.row_number().over(w_rows).alias("__rn"), F.rank().over(w_vals).alias("__rk"),
-                     F.dense_rank().over(w_vals).alias("__dr"))
-    # the band's row count and distinct values are its largest row number and
-    # dense rank; reading them from the same windows reuses the one exchange
-    summary = d.groupBy(*part).agg(F.max("__rn").alias("__n"), F.max("__dr").alias("__nd"))
-    before = Window.partitionBy(*keys).orderBy(F.col("__sn").asc(), F.col("__seg").desc()).rowsBetween(UNB, -1)
-    carry = summary.select(*part, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__cn"),
-                           F.coalesce(F.sum("__nd").over(before), F.lit(0)).alias("__cd"))
-    j = d.join(carry, list(part), "inner")
-    return j.select(*df.columns, (F.col("__cn") + F.col("__rn")).cast("int").alias(row_no),
-                    (F.col("__cn") + F.col("__rk")).cast("int").alias(rank),
-                    (F.col("__cd") + F.col("__dr")).cast("int").alias(dense))
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    work_dir(df.sparkSession)
+    falling = F.col(value).desc_nulls_last()
+    ranged = df.repartitionByRange(n, *keys, falling, F.col(tiebreak).asc())
+    # a struct compares equal where its fields are NULL, so rows without a key join too
+    ranged = ranged.select("*", F.struct(*keys).alias("__key"), F.spark_partition_id().alias("__range")).checkpoint()
+    part = ["__key", "__range"]
+    d = with_ranks(ranged, part, [falling], [F.col(tiebreak).asc()], "__rn", "__rk", "__dr")
+
+    held = F.struct(value)
+    summary = d.groupBy(*part).agg(F.max("__rn").alias("n"), F.max("__dr").alias("distinct"), F.max("__rk").alias("last_rank"),
+                                   F.min_by(held, "__rn").alias("first"), F.max_by(held, "__rn").alias("last"))
+    ranges = Window.partitionBy("__key").orderBy("__range")
+    before = ranges.rowsBetween(UNB, -1)
+    summary = summary.withColumns({"continues": F.coalesce(F.lag("last").over(ranges) == F.col("first"), F.lit(False)),
+                                   "rows": F.coalesce(F.sum("n").over(before), F.lit(0))})
+    begun = F.when(~F.col("continues") | (F.col("distinct") > 1), F.col("rows") + F.col("last_rank"))
+    summary = summary.withColumn("last_begun", F.last(begun, ignorenulls=True).over(ranges.rowsBetween(UNB, 0)))
+    carry = summary.select(*part, "rows", F.when(F.col("continues"), F.lag("last_begun").over(ranges)).alias("first_rank"),
+                           (F.coalesce(F.sum("distinct").over(before), F.lit(0))
+                            - F.sum(F.col("continues").cast("int")).over(ranges.rowsBetween(UNB, 0))).alias("values"))
+    carry = carry.select(*part, *[F.col(c).alias(f"__{c}") for c in ("rows", "first_rank", "values")])
+    ranked = F.when(F.col("__dr") == 1, F.col("__first_rank"))
+    return d.join(carry, part).select(*df.columns, (F.col("__rows") + F.col("__rn")).cast("int").alias(row_no),
+                                      F.coalesce(ranked, F.col("__rows") + F.col("__rk")).cast("int").alias(rank),
+                                      (F.col("__values") + F.col("__dr")).cast("int").alias(dense))
 
 
 def _segmented(df: DataFrame, keys: Sequence[str], segment: Column):

@@ -14,9 +14,10 @@ from pyspark.sql.types import StringType, StructField
 
 from lakeshore.operators import changes as CH
 from lakeshore.operators import layout as L
-from lakeshore.plans.common import current_txns, current_versions, ts_ntz, txns
+from lakeshore.plans.common import current_txns, ts_ntz, txns
 from lakeshore.session import fresh_path
 from lakeshore.sources import files as IO
+from lakeshore.streaming.ingest import merge_latest_batch
 
 log = logging.getLogger(__name__)
 
@@ -78,21 +79,23 @@ def expire_txn_partitions(spark: SparkSession, root: str, cutoff: str = "2024-04
     return out.select(*t.columns)
 
 
-def incremental_txn_load(spark: SparkSession, root: str, mark: str | None = "2024-10-01 00:00:00") -> DataFrame:
+def incremental_txn_load(spark: SparkSession, root: str, mark: str | None = "2024-10-01 00:00:00", buckets: int | None = None) -> DataFrame:
     """Upsert transactions ingested after the high-water mark into silver and store the new mark.
 
     Silver before the load is the latest version of each transaction ingested
-    up to the mark.  The new mark is written as a one-row table beside it and
-    logged.
+    up to the mark.  It lies in hash buckets of ``txn_id``, by default as many as
+    the session has shuffle partitions, and the load rewrites only buckets with
+    new rows.  The new mark is written as a one-row table beside it and logged.
     """
-    feed = txns(spark, root)
-    target = current_versions(feed.filter(F.col("ingested_at") <= ts_ntz(mark))) if mark is not None else None
-    merged, new_mark = CH.incremental_load(target, feed, ["txn_id"], "ingested_at", mark)
-    base = fresh_path(spark, "txns_silver")
-    merged.write.parquet(f"{base}/table")
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    feed, base = txns(spark, root), fresh_path(spark, "txns_silver")
+    if mark is not None:
+        merge_latest_batch(spark, feed.filter(F.col("ingested_at") <= ts_ntz(mark)), f"{base}/table", "txn_id", "ingested_at", buckets)
+    batch, new_mark = CH.newer_rows(feed, "ingested_at", mark)
+    merge_latest_batch(spark, batch, f"{base}/table", "txn_id", "ingested_at", buckets)
     spark.createDataFrame([(new_mark,)], "high_water_mark timestamp_ntz").write.parquet(f"{base}/mark")
     log.info("incremental_txn_load: new high-water mark %s", new_mark)
-    return spark.read.parquet(f"{base}/table")
+    return spark.read.schema(feed.schema).parquet(f"{base}/table").select(*feed.columns)
 
 
 GOLD_SCHEMA = "n_txns bigint, total_amount decimal(28,2), loaded_until timestamp_ntz, eff_dt date"

@@ -235,12 +235,10 @@ def top_merchant_by_month(spark: SparkSession, root: str) -> DataFrame:
 def account_txn_ranks(spark: SparkSession, root: str) -> DataFrame:
     """Row number, rank and dense rank by amount (descending, NULLs last) within each account.
 
-    Ranks are computed per (account, whole-unit amount band) and shifted by
-    the counts of the bands above, so a hot account is spread over its bands.
+    A hot account, or a price that it pays very often, is spread over several tasks.
     """
     cur = current_txns(spark, root, "txn_id", "account_id", "amount")
-    return W.ranks_by_value_desc(cur, ["account_id"], "amount", "txn_id", segment=F.floor("amount"),
-                                 row_no="row_no", rank="amount_rank", dense="dense_rank")
+    return W.ranks_by_value_desc(cur, ["account_id"], "amount", "txn_id", row_no="row_no", rank="amount_rank", dense="dense_rank")
 
 
 def currency_forward_fill(spark: SparkSession, root: str) -> DataFrame:

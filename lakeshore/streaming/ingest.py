@@ -61,47 +61,58 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _overwrite_partitions(df: DataFrame, path: str, col: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(col).parquet(path)
+def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
+
+
+def _hash_bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
 def gate_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, rules: Sequence[RowRule],
-               key: str, unique_rule: str) -> None:
+               key: str, unique_rule: str, buckets: int = 8) -> None:
     """Judge one arriving batch and refresh the outputs it changes.
 
-    Row rules are checked on the batch alone and stored with its id.  Key
-    counts per batch are stored too; a key seen more than once over all
-    batches so far fails ``unique_rule`` in every copy.  Earlier batches only
-    change when a key that was unique until now arrives again, so only those
-    batches are rewritten, next to the current one.
+    All tables have a partition for each batch and hash bucket of the key.  Row
+    rules are checked on the batch alone (``root/checked``); ``root/keys`` counts
+    the keys of each partition.  A key seen more than once over all batches so
+    far fails ``unique_rule`` in every copy.  Earlier rows only change when a key
+    that was unique until now arrives again, so of ``root/silver`` and
+    ``root/quarantine`` only the partition that holds it is rewritten, next to
+    those of the current batch.  Both follow from the other two tables alone: a
+    replayed batch mends whatever an interrupted one left.
     """
-    checked, counts = f"{root}/checked", f"{root}/key_counts"
-    cols = batch.columns
-    b = batch.withColumn("__failed", failed_rules(rules)).withColumn("batch_id", F.lit(batch_id))
-    _overwrite_partitions(b, checked, "batch_id")
-    c = batch.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("__n"))
-    _overwrite_partitions(c.withColumn("batch_id", F.lit(batch_id)), counts, "batch_id")
-
-    seen = spark.read.parquet(counts).filter(F.col("batch_id") <= batch_id)
-    totals = seen.groupBy(key).agg(F.sum(F.when(F.col("batch_id") < batch_id, F.col("__n"))).alias("__before"),
-                                   F.sum("__n").alias("__total"))
-    newly_repeated = totals.filter((F.col("__before") == 1) & (F.col("__total") > 1)).select(key)
-    # the per-batch key counts say which earlier batch holds a key, so the
-    # checked rows themselves are only read for the batches that change
-    earlier = seen.filter(F.col("batch_id") < batch_id)
-    touched = [r[0] for r in earlier.join(newly_repeated, key, "left_semi").select("batch_id").distinct().collect()]
-    affected = sorted(set(touched) | {batch_id})
-
-    repeated = totals.filter(F.col("__total") > 1).select(key, F.lit(True).alias("__dup"))
-    rows = spark.read.parquet(checked).filter(F.col("batch_id").isin(affected))
-    extra = F.when(F.col("__dup"), F.array(F.lit(unique_rule))).otherwise(F.array().cast("array<string>"))
-    judged = rows.join(repeated, key, "left").withColumn("failed_rules", F.array_sort(F.concat("__failed", extra)))
-    judged = judged.withColumn("passed", F.size("failed_rules") == 0).select(*cols, "failed_rules", "passed",
-                                                                            "batch_id").checkpoint()
-    for k in affected:
-        part = judged.filter(F.col("batch_id") == k).drop("batch_id")
-        part.filter("passed").write.mode("overwrite").parquet(f"{root}/silver/batch_id={k}")
-        part.filter("NOT passed").write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={k}")
+    checked, index, part = f"{root}/checked", f"{root}/keys", ["batch_id", "bucket"]
+    new = batch.withColumns({"__failed": failed_rules(rules), "batch_id": F.lit(batch_id), "bucket": _hash_bucket(key, buckets)})
+    _overwrite_partitions(new.hint("rebalance", *part), checked, *part)
+    rows = spark.read.schema(new.schema).parquet(checked).filter(F.col("batch_id") <= batch_id)
+    counts = rows.filter((F.col("batch_id") == batch_id) & F.col(key).isNotNull()).groupBy(*part, key).agg(F.count("*").alias("__n"))
+    _overwrite_partitions(counts.hint("rebalance", *part), index, *part)
+
+    seen = spark.read.schema(counts.schema).parquet(index).filter(F.col("batch_id") <= batch_id)
+    arrived, before = seen.filter(F.col("batch_id") == batch_id), seen.filter(F.col("batch_id") < batch_id)
+    once = before.join(arrived.select("bucket", key), ["bucket", key], "left_semi").groupBy("bucket", key).agg(
+        F.sum("__n").alias("__n"), F.min("batch_id").alias("batch_id")).filter("__n = 1")
+    place = F.concat_ws("/", *part)
+    # at most as many as the tables have partitions
+    touched = {r[0] for r in once.select(place).distinct().collect()}
+
+    def affected(table: DataFrame) -> DataFrame:
+        return table.filter((F.col("batch_id") == batch_id) | place.isin(*touched))
+
+    repeated = seen.join(affected(seen).select("bucket", key).distinct(), ["bucket", key], "left_semi").groupBy("bucket", key).agg(
+        F.sum("__n").alias("__n")).filter("__n > 1").select("bucket", key, F.array(F.lit(unique_rule)).alias("__again"))
+    judged = affected(rows).join(repeated, ["bucket", key], "left").withColumn(
+        "failed_rules", F.array_sort(F.concat("__failed", F.coalesce("__again", F.array().cast("array<string>")))))
+    judged = judged.select(*batch.columns, "failed_rules", (F.size("failed_rules") == 0).alias("passed"), *part).checkpoint()
+    silver = judged.filter("passed")
+    _overwrite_partitions(judged.filter("NOT passed").hint("rebalance", *part), f"{root}/quarantine", *part)
+    _overwrite_partitions(silver.hint("rebalance", *part), f"{root}/silver", *part)
+    # a partition whose last good row has moved to quarantine has nothing to overwrite it with
+    left = {r[0] for r in silver.select(place).distinct().collect()} if touched else set()
+    for emptied in sorted(touched - left):
+        batch_part, bucket_part = emptied.split("/")
+        silver.drop(*part).limit(0).write.mode("overwrite").parquet(f"{root}/silver/batch_id={batch_part}/bucket={bucket_part}")
 
 
 def gate_stream(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str,
@@ -112,7 +123,8 @@ def gate_stream(spark: SparkSession, stream: DataFrame, root: str, checkpoint: s
         gate_batch(spark, batch, batch_id, root, rules(), key, unique_rule)
 
     _run_available(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint))
-    return spark.read.parquet(f"{root}/silver").drop("batch_id"), spark.read.parquet(f"{root}/quarantine").drop("batch_id")
+    rows = spark.read.schema(StructType([*stream.schema, *StructType.fromDDL("failed_rules array<string>, passed boolean")]))
+    return rows.parquet(f"{root}/silver").drop("batch_id", "bucket"), rows.parquet(f"{root}/quarantine").drop("batch_id", "bucket")
 
 
 def merge_latest_batch(spark: SparkSession, batch: DataFrame, target: str, key: str, ts: str, buckets: int) -> None:
@@ -123,13 +135,12 @@ def merge_latest_batch(spark: SparkSession, batch: DataFrame, target: str, key:
     overwrite).  The merged buckets are checkpointed first, so the write does
     not read the files it replaces.  Replaying a batch leaves the table as it is.
     """
-    b = dedupe_latest(batch, [key], [F.col(ts).desc()])
-    b = b.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-    touched = [r[0] for r in b.select("bucket").distinct().collect()]
+    b = dedupe_latest(batch, [key], [F.col(ts).desc()]).withColumn("bucket", _hash_bucket(key, buckets))
     if _exists(spark, target):
+        touched = [r[0] for r in batch.select(_hash_bucket(key, buckets)).distinct().collect()]
         current = spark.read.parquet(target).filter(F.col("bucket").isin(touched))
-        b = dedupe_latest(current.unionByName(b), [key], [F.col(ts).desc()])
-    _overwrite_partitions(b.checkpoint(), target, "bucket")
+        b = dedupe_latest(current.unionByName(b), [key], [F.col(ts).desc()]).checkpoint()
+    _overwrite_partitions(b.hint("rebalance", "bucket"), target, "bucket")
 
 
 def merge_latest_stream(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str, key: str, ts: str,

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators.changes import conflicting_keys, prune_history
 from lakeshore.operators.comparison import differing_ranges, range_checksums, table_differences
-from lakeshore.operators.layout import merge_small_files, read_merged
+from lakeshore.operators.layout import cluster_by, merge_small_files, read_merged
+from lakeshore.operators.quality import RowRule
 from lakeshore.plans import campaigns, customers, dimensions, reach
 from lakeshore.plans.common import current_txns
+from lakeshore.session import fresh_path
 from lakeshore.sources.deliveries import read_deliveries, write_deliveries
+from lakeshore.streaming.ingest import gate_batch, merge_latest_batch
 
 
 def test_csv_deliveries_return_every_value(spark, scratch):
@@ -118,3 +121,55 @@ def test_pruned_history_prefers_the_stated_type(spark):
     for types in ([None, "insert"], ["insert", None]):
         rows = spark.createDataFrame([("a", 1, t, 1, at) for t in types], "k string, stock int, _change_type string, _commit_version bigint, _commit_timestamp timestamp_ntz")
         assert [r["_change_type"] for r in prune_history(rows.coalesce(1), ["k"], at).collect()] == ["insert"]
+
+
+def _files(spark, path):
+    """Paths of the files that hold a table's rows."""
+    return {r[0] for r in spark.read.parquet(path).select(F.input_file_name()).distinct().collect()}
+
+
+def test_repeated_key_rewrites_its_own_partition_only(spark):
+    root, rules = fresh_path(spark, "gate"), [RowRule("positive", F.col("v") > 0)]
+    batches = [spark.range(200 * b, 200 * b + 200).select("id", F.lit(1).alias("v")) for b in range(3)]
+    for i, batch in enumerate(batches[:2]):
+        gate_batch(spark, batch, i, root, rules, "id", "unique")
+    before = _files(spark, f"{root}/silver")
+    last = batches[2].union(spark.createDataFrame([(7, 1), (7, -1)], "id bigint, v int"))
+    for _ in range(2):  # the second run is a replay
+        gate_batch(spark, last, 2, root, rules, "id", "unique")
+        gone = before - _files(spark, f"{root}/silver")
+        assert len(gone) == 1 and "batch_id=0" in gone.pop()
+        found = spark.read.parquet(f"{root}/quarantine").select("id", "v", "failed_rules", "batch_id").collect()
+        assert sorted(map(tuple, found)) == [(7, -1, ["positive", "unique"], 2), (7, 1, ["unique"], 0), (7, 1, ["unique"], 2)]
+        assert spark.read.parquet(f"{root}/silver").count() == 599
+
+
+def test_partition_without_good_rows_left_is_emptied(spark):
+    root = fresh_path(spark, "gate_emptied")
+    for i in range(2):
+        gate_batch(spark, spark.createDataFrame([(1, 1), (None, 1)], "id bigint, v int"), i, root, [RowRule("known", F.col("id").isNotNull())], "id", "unique")
+    assert spark.read.schema("id bigint").parquet(f"{root}/silver").count() == 0
+    assert spark.read.parquet(f"{root}/quarantine").count() == 4
+
+
+def test_merge_rewrites_touched_buckets_only(spark):
+    target = fresh_path(spark, "merged")
+    rows = spark.range(1000).select("id", F.lit(1).alias("ts"), F.lit("old").alias("v"))
+    merge_latest_batch(spark, rows, target, "id", "ts", 16)
+    before = _files(spark, target)
+    merge_latest_batch(spark, spark.createDataFrame([(5, 2, "new"), (6, 0, "late")], "id bigint, ts int, v string"), target, "id", "ts", 16)
+    assert 1 <= len(before - _files(spark, target)) <= 2
+    merged = spark.read.parquet(target)
+    assert merged.count() == 1000 and [r["id"] for r in merged.filter("v != 'old'").collect()] == [5]
+
+
+def test_clustered_files_are_skipped_despite_an_outlier(spark):
+    # all rows but one lie close together; a filter for one value of either column needs less than half of the files
+    path = fresh_path(spark, "clustered")
+    rows = spark.range(20_000).select((F.col("id") * 7919 % 1000).alias("a"), (F.col("id") * 104729 % 997).alias("b"))
+    cluster_by(rows.union(spark.createDataFrame([(10**12, 10**12), (None, None)], "a bigint, b bigint")), path, ["a", "b"], 16)
+    files = spark.read.parquet(path).groupBy(F.input_file_name()).agg(*[f(c).alias(f"{n}_{c}") for c in "ab" for n, f in (("low", F.min), ("high", F.max))]).collect()
+    assert len(files) == 16 and spark.read.parquet(path).count() == 20_002
+    for c in "ab":
+        needed = [sum(f[f"low_{c}"] <= v <= f[f"high_{c}"] for f in files) for v in range(997)]
+        assert sum(needed) / len(needed) < 8

@@ -83,13 +83,22 @@ def test_max_gain_matches_brute_force(spark):
         assert out[k] == max([Decimal(0), *gains])
 
 
-def test_ranks_by_value_segmented(spark):
+def test_ranks_match_one_window_per_key(spark):
     df = _series(spark, 9)
-    a = W.ranks_by_value_desc(df, ["k"], "v", "id", segment=F.floor("v"), row_no="r", rank="rk", dense="d")
-    b = W.ranks_by_value_desc(df, ["k"], "v", "id", row_no="r", rank="rk", dense="d")
+    a = W.ranks_by_value_desc(df, ["k"], "v", "id", row_no="r", rank="rk", dense="d")
+    b = W.with_ranks(df, ["k"], [F.col("v").desc_nulls_last()], [F.col("id").asc()], "r", "rk", "d")
     assert _sorted(a, ["id", "r", "rk", "d"]) == _sorted(b, ["id", "r", "rk", "d"])
 
 
+def test_ranks_of_one_large_key_with_a_frequent_value(spark):
+    # one key has most rows, most of them at one price or without any; some rows have no key
+    df = spark.range(20_000).select("id", F.when(F.col("id") % 50 != 0, 1).when(F.col("id") % 100 != 0, F.col("id") % 7).alias("k"),
+                                    F.when(F.col("id") % 10 < 6, 5).when(F.col("id") % 10 < 8, F.col("id") % 90).alias("v"))
+    ranked = W.ranks_by_value_desc(df, ["k"], "v", "id")
+    expected = W.with_ranks(df, ["k"], [F.col("v").desc_nulls_last()], [F.col("id").asc()])
+    assert _sorted(ranked, ranked.columns) == _sorted(expected, ranked.columns)
+
+
 def test_peaks_leaders_and_swap(spark):
     days = spark.createDataFrame([(1, 1, 5), (1, 2, 7), (1, 3, 3), (1, 4, 9), (2, 1, 4)], "k int, d int, v int")
     assert sorted((r.k, r.d) for r in W.local_peaks(days, ["k"], ["d"], "v").collect()) == [(1, 2), (1, 4), (2, 1)]

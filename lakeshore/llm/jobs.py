@@ -109,7 +109,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     for_curve = id_bucket(F.concat(F.lit("curve "), F.col("doc_id")), 5) == 0
     models = toxicity.train_backoff_models(known, "text", F.when(~for_curve, F.col("toxic") == 1))
     stored = fresh_path(spark, "toxicity_evidence")
-    toxicity.measure_evidence(documents, "text", models, distinct_words=models.words).drop("text").write.parquet(stored)
+    toxicity.measure_evidence(documents, "text", models, distinct_words=models.words).write.parquet(stored)
     measured = spark.read.parquet(stored)
     examples = measured.join(F.broadcast(sample), "doc_id").filter(for_curve).select("evidence", "toxic").toArrow()
     curve = toxicity.fit_curve(np.asarray(examples.column("evidence")), np.asarray(examples.column("toxic")) == 1)

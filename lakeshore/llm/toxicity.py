@@ -8,8 +8,9 @@ a document's the mean over its words, and a logistic curve fitted on labelled
 documents that the models haven't seen turns it into a probability.
 
 Every distinct n-gram has its own counts, in Spark tables that grow with the
-corpus.  They are joined to the n-grams of the distinct words, and only the words
-that count as evidence are broadcast to measure the documents.
+corpus.  They are joined to the n-grams of the distinct words.  What the words
+that count as evidence are worth stays in a table too: documents are sifted with
+a filter of fixed size for words that may be in it, and only those are joined.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 
 from lakeshore.llm.columns import unused_name
 from lakeshore.llm.shingles import mix
+from lakeshore.session import fresh_path
 
 ORDER = 6
 DISCOUNT = 0.75
@@ -40,6 +42,10 @@ NOT_LETTERS = r"[^\p{L}\p{M}]+"
 PENDING_KEYS = 1 << 20
 #: Log ratios are added up as whole multiples of 1 / UNITS, so a sum doesn't depend on the order of its terms.
 UNITS = 1 << 32
+#: The filter of telling words has 2 ** FILTER_BITS bits (8 MB), two of them for each word.  A fuller filter only lets more words through to the join.
+FILTER_BITS = 26
+#: Bits of one bitmap that Spark builds.
+BITMAP = 1 << 15
 
 
 @dataclass
@@ -140,6 +146,12 @@ def _longest_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([pa.array(np.asarray(batch.column("id"))[g.word]), pa.array(top)], ["id", "gram"])
 
 
+def _stored(table: DataFrame, name: str) -> DataFrame:
+    path = fresh_path(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def train_backoff_models(documents: DataFrame, text: str, toxic: Column) -> BackoffModels:
     """Counts over every word of ``documents``.
 
@@ -148,24 +160,26 @@ def train_backoff_models(documents: DataFrame, text: str, toxic: Column) -> Back
     word that has it, so frequent words don't drown the rest.
     """
     words = documents.select(toxic.alias("toxic"), F.explode(letter_words(F.col(text))).alias("word")).filter("word != ''")
-    counts = words.groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("ordinary")).checkpoint()
+    counts = _stored(words.groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("ordinary")), "word_counts")
     kinds = [*CLASSES, "shared"]
-    grams = counts.mapInArrow(_gram_rows, "gram bigint, context bigint, lower bigint, size bigint, toxic bigint, ordinary bigint, shared bigint").groupBy("gram").agg(
-        *[F.first(c).alias(c) for c in ("context", "lower", "size")], *[F.sum(k).alias(k) for k in kinds]).checkpoint()
+    rows = counts.mapInArrow(_gram_rows, "gram bigint, context bigint, lower bigint, size bigint, toxic bigint, ordinary bigint, shared bigint")
+    grams = _stored(rows.groupBy("gram").agg(*[F.first(c).alias(c) for c in ("context", "lower", "size")], *[F.sum(k).alias(k) for k in kinds]), "gram_counts")
     contexts = grams.groupBy("context").agg(*[F.sum(k).alias(f"{k}_total") for k in kinds], *[F.count_if(F.col(k) > 0).alias(f"{k}_followers") for k in kinds])
     return BackoffModels(grams, contexts, counts.select("word"))
 
 
 def telling_words(words: DataFrame, models: BackoffModels, margin: float = MARGIN) -> DataFrame:
-    """(word, excess) of those of the distinct ``words`` whose log P(word | toxic) - log P(word | ordinary) exceeds ``margin``, and by how much.
+    """Those of the distinct ``words`` whose log P(word | toxic) - log P(word | ordinary) exceeds ``margin``.
 
-    The n-grams of ``models.words`` all have counts, so these need no table of their own.
+    Columns: ``id``, the word's ``xxhash64``, and ``excess``, by how much, in
+    whole multiples of 1 / ``UNITS``.  The n-grams of ``models.words`` all have
+    counts, so these need no table of their own.
     """
     needed = models.grams
     if words is not models.words:
         distinct = words.mapInArrow(_distinct_grams, "gram bigint, context bigint, lower bigint, size int").dropDuplicates(["gram"])
         needed = distinct.join(models.grams.drop("context", "lower", "size"), "gram", "left")
-    counted = needed.join(models.contexts, "context", "left").drop("context").fillna(0).checkpoint()
+    counted = _stored(needed.join(models.contexts, "context", "left").drop("context").fillna(0), "gram_contexts")
     levels: list[DataFrame] = []
     for size in range(1, ORDER + 1):
         level = counted.filter(F.col("size") == size)
@@ -175,43 +189,65 @@ def telling_words(words: DataFrame, models: BackoffModels, margin: float = MARGI
             level = level.withColumn("lower_p", F.lit(1 / ALPHABET))
         level = level.withColumn("p", _smoothed("shared", F.col("lower_p")))
         toxic, ordinary = (_smoothed(c, F.col("p")) for c in CLASSES)
-        levels.append(level.select("gram", "p", F.round((F.log(toxic) - F.log(ordinary)) * UNITS).cast("bigint").alias("ratio")).checkpoint())
+        ratio = F.round((F.log(toxic) - F.log(ordinary)) * UNITS).cast("bigint")
+        levels.append(_stored(level.select("gram", "p", ratio.alias("ratio")), "gram_ratios"))
     ratios = reduce(DataFrame.unionAll, levels).filter("ratio != 0").select("gram", "ratio")
-    known = words.select(F.xxhash64("word").alias("id"), "word")
-    sums = known.mapInArrow(_longest_grams, "id bigint, gram bigint").join(ratios, "gram").groupBy("id").agg((F.sum("ratio") / UNITS - margin).alias("excess"))
-    return known.join(sums.filter("excess > 0"), "id").select("word", "excess")
+    longest = words.select(F.xxhash64("word").alias("id"), "word").mapInArrow(_longest_grams, "id bigint, gram bigint")
+    return longest.join(ratios, "gram").groupBy("id").agg((F.sum("ratio") - int(margin * UNITS)).alias("excess")).filter("excess > 0")
+
+
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """A Bloom filter over the column ``id`` as bytes; its size doesn't depend on the number of ids."""
+    slots = F.array(*[F.shiftrightunsigned("id", at).bitwiseAND((1 << FILTER_BITS) - 1) for at in (0, FILTER_BITS)])
+    marked = ids.select(F.explode(slots).alias("slot")).groupBy(F.floor(F.col("slot") / BITMAP).alias("part")).agg(
+        F.bitmap_construct_agg(F.col("slot") % BITMAP).alias("bits")).toArrow()
+    bits = np.zeros(((1 << FILTER_BITS) // BITMAP, BITMAP // 8), np.uint8)
+    for part, marks in zip(*(c.to_pylist() for c in marked.columns), strict=True):
+        bits[part] = np.frombuffer(marks, np.uint8)
+    return bits.ravel()
+
+
+def maybe_in(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Whether each id may be in the filter: true for all that are, and for few others."""
+    found = np.ones(len(ids), bool)
+    for at in (0, FILTER_BITS):
+        slots = (ids.view(np.uint64) >> np.uint64(at)) & np.uint64((1 << FILTER_BITS) - 1)
+        found &= (bits[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    return found
 
 
 def measure_evidence(documents: DataFrame, text: str, models: BackoffModels, evidence: str = "evidence",
                      margin: float = MARGIN, distinct_words: DataFrame | None = None) -> DataFrame:
-    """``documents`` with ``evidence``: the mean over the text's words of what their log-likelihood ratio exceeds ``margin`` by.
+    """``documents`` without ``text`` but with ``evidence``: the mean over the text's words of what their log-likelihood ratio exceeds ``margin`` by.
 
     NULL, empty and letterless texts have evidence 0.  A column already named ``evidence`` is replaced.
     ``distinct_words`` (word) saves a pass where all words of ``documents`` are known, as after training on them.
     """
-    words = unused_name(documents, "words")
+    words, count, row, total = (unused_name(documents, n) for n in ("words", "n_words", "row", "total"))
     if distinct_words is None:
         distinct_words = documents.select(F.explode(letter_words(F.col(text))).alias("word")).filter("word != ''").distinct()
-    telling = telling_words(distinct_words, models, margin).toArrow()
-    source = documents.drop(evidence).withColumn(words, letter_words(F.col(text)))
-    shared = documents.sparkSession.sparkContext.broadcast(dict(zip(*(c.to_pylist() for c in telling.columns), strict=True)))
+    telling = _stored(telling_words(distinct_words, models, margin), "telling_words")
+    shared = documents.sparkSession.sparkContext.broadcast(id_filter(telling))
+    others = documents.drop(text, evidence).columns
+    ids = F.transform(F.filter(letter_words(F.col(text)), lambda w: w != ""), lambda w: F.xxhash64(w))
+    source = documents.select(*others, ids.alias(words))
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        excess = shared.value
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index(words)
             column = batch.column(at)
-            table = column.flatten().dictionary_encode()
-            distinct = table.dictionary.to_pylist()
-            real = np.array([w != "" for w in distinct], bool)
-            ratio = np.array([excess.get(w, 0.0) for w in distinct], float)
-            owner = np.repeat(np.arange(batch.num_rows), np.asarray(column.value_lengths().fill_null(0)))
-            position = np.asarray(table.indices)
-            counts = np.bincount(owner, real[position], batch.num_rows) if len(position) else np.zeros(batch.num_rows)
-            sums = np.bincount(owner, ratio[position], batch.num_rows) if len(position) else np.zeros(batch.num_rows)
-            yield batch.set_column(at, evidence, pa.array(sums / np.maximum(counts, 1)))
-
-    return source.mapInArrow(measure, documents.drop(evidence).withColumn(evidence, F.lit(0.0)).schema)
+            lengths = np.asarray(column.value_lengths(), np.int64)
+            every = np.asarray(column.flatten(), np.int64)
+            found = maybe_in(shared.value, every)
+            ends = np.append(0, np.cumsum(found))[np.append(0, np.cumsum(lengths))]
+            likely = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(every[found]))
+            yield batch.set_column(at, words, likely).append_column(count, pa.array(lengths))
+
+    sifted = source.mapInArrow(sift, source.withColumn(count, F.lit(0).cast("bigint")).schema)
+    sifted = _stored(sifted.withColumn(row, F.monotonically_increasing_id()), "likely_words")
+    sums = sifted.select(row, F.explode(words).alias("id")).join(telling, "id").groupBy(row).agg(F.sum("excess").alias(total))
+    mean = F.coalesce(total, F.lit(0)) / UNITS / F.greatest(count, F.lit(1))
+    return sifted.join(sums, row, "left").select(*others, mean.alias(evidence))
 
 
 def scale(evidence: np.ndarray | Column) -> np.ndarray | Column:

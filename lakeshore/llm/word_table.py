@@ -7,22 +7,26 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
+#: Words that are looked up at a time, however long the texts are: bounds the Python objects in memory.
+PART_WORDS = 1 << 18
+
 
 def joined_ids(words: pa.ListArray, encode: Callable[[str], list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all rows in order, and the number of ids in each row.
 
     ``words`` has each row's words; NULL rows have none.  ``encode`` is called
-    once for each distinct word.
+    once for each distinct word of ``PART_WORDS`` consecutive ones.
     """
     lengths = np.asarray(words.value_lengths().fill_null(0), np.int64)
-    table = words.flatten().dictionary_encode()
-    ids = pa.array([encode(w) for w in table.dictionary.to_pylist()], pa.list_(pa.uint32()))
-    sizes = np.asarray(ids.value_lengths(), np.int64)
-    position = np.asarray(table.indices, np.int64)
-    ends = np.cumsum(np.append(0, sizes[position] if len(position) else []), dtype=np.int64)
-    row_ends = ends[np.cumsum(lengths)]
-    flat = ids.take(table.indices).flatten() if len(position) else pa.array([], pa.uint32())
-    return np.asarray(flat, np.uint32), np.diff(row_ends, prepend=0)
+    flat = words.flatten()
+    ids, sizes = [np.empty(0, np.uint32)], [np.zeros(1, np.int64)]
+    for begin in range(0, len(flat), PART_WORDS):
+        table = flat.slice(begin, PART_WORDS).dictionary_encode()
+        found = pa.array([encode(w) for w in table.dictionary.to_pylist()], pa.list_(pa.uint32())).take(table.indices)
+        ids.append(np.asarray(found.flatten(), np.uint32))
+        sizes.append(np.asarray(found.value_lengths(), np.int64))
+    row_ends = np.cumsum(np.concatenate(sizes))[np.cumsum(lengths)]
+    return np.concatenate(ids), np.diff(row_ends, prepend=0)
 
 
 def binary_rows(values: np.ndarray, lengths: np.ndarray) -> pa.LargeBinaryArray | pa.BinaryArray:

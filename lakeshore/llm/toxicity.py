@@ -46,6 +46,8 @@ UNITS = 1 << 32
 FILTER_BITS = 26
 #: Bits of one bitmap that Spark builds.
 BITMAP = 1 << 15
+#: Slots of the table of upper bounds (8 MB); the bounds are whole multiples of 1 / STEPS.
+SLOTS, STEPS = 1 << 22, 1 << 10
 
 
 @dataclass
@@ -138,14 +140,6 @@ def _distinct_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["gram", "context", "lower", "size"])
 
 
-def _longest_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, gram): the longest n-gram before each character of each word."""
-    for batch in batches:
-        g = word_grams(batch.column("word").to_pylist())
-        top = g.gram[g.length - 1, np.arange(len(g.word))]
-        yield pa.RecordBatch.from_arrays([pa.array(np.asarray(batch.column("id"))[g.word]), pa.array(top)], ["id", "gram"])
-
-
 def _stored(table: DataFrame, name: str) -> DataFrame:
     path = fresh_path(table.sparkSession, name)
     table.write.parquet(path)
@@ -168,6 +162,15 @@ def train_backoff_models(documents: DataFrame, text: str, toxic: Column) -> Back
     return BackoffModels(grams, contexts, counts.select("word"))
 
 
+def ratio_bounds(ratios: DataFrame) -> np.ndarray:
+    """An upper bound of ``ratio`` for each slot of ``gram``: the largest of all n-grams that share it."""
+    bound = F.ceil(F.max("ratio") / (UNITS // STEPS)).cast("smallint")
+    found = ratios.groupBy(F.col("gram").bitwiseAND(SLOTS - 1).cast("int").alias("slot")).agg(bound.alias("bound")).toArrow()
+    bounds = np.zeros(SLOTS, np.int16)
+    bounds[np.asarray(found.column("slot"))] = np.asarray(found.column("bound"))
+    return bounds
+
+
 def telling_words(words: DataFrame, models: BackoffModels, margin: float = MARGIN) -> DataFrame:
     """Those of the distinct ``words`` whose log P(word | toxic) - log P(word | ordinary) exceeds ``margin``.
 
@@ -191,8 +194,19 @@ def telling_words(words: DataFrame, models: BackoffModels, margin: float = MARGI
         toxic, ordinary = (_smoothed(c, F.col("p")) for c in CLASSES)
         ratio = F.round((F.log(toxic) - F.log(ordinary)) * UNITS).cast("bigint")
         levels.append(_stored(level.select("gram", "p", ratio.alias("ratio")), "gram_ratios"))
-    ratios = reduce(DataFrame.unionAll, levels).filter("ratio != 0").select("gram", "ratio")
-    longest = words.select(F.xxhash64("word").alias("id"), "word").mapInArrow(_longest_grams, "id bigint, gram bigint")
+    ratios = reduce(DataFrame.unionAll, levels).select("gram", "ratio")
+    bounds = words.sparkSession.sparkContext.broadcast(ratio_bounds(ratios))
+
+    def longest_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """(id, gram): the longest n-gram before each character of each word that may exceed the margin."""
+        for batch in batches:
+            g = word_grams(batch.column("word").to_pylist())
+            top = g.gram[g.length - 1, np.arange(len(g.word))]
+            possible = np.bincount(g.word, bounds.value[top & (SLOTS - 1)], batch.num_rows) > margin * STEPS
+            kept = possible[g.word]
+            yield pa.RecordBatch.from_arrays([pa.array(np.asarray(batch.column("id"))[g.word[kept]]), pa.array(top[kept])], ["id", "gram"])
+
+    longest = words.select(F.xxhash64("word").alias("id"), "word").mapInArrow(longest_grams, "id bigint, gram bigint")
     return longest.join(ratios, "gram").groupBy("id").agg((F.sum("ratio") - int(margin * UNITS)).alias("excess")).filter("excess > 0")
 
 

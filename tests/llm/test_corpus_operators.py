@@ -11,13 +11,14 @@ import textwrap
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pyspark.sql.functions as F
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from lakeshore.llm import (bpe, decontamination, elias_fano, language, licenses, near_duplicates, quality_rules, rule_ensemble, sharding,
-                           token_files, toxicity)
+                           token_files, toxicity, word_table)
 from lakeshore.llm.byte_gru import ByteGru
 from lakeshore.llm.components import connected_components
 from lakeshore.llm.fm_index import FmIndex
@@ -241,6 +242,29 @@ def test_toxic_words_count_among_millions_of_ngrams(spark):
     assert {r["doc_id"] for r in found.collect()} == set(range(1000, 1040))
 
 
+def test_filter_of_words_finds_all_its_ids(spark):
+    rng = np.random.default_rng(8)
+    ids = rng.integers(-2**63, 2**63 - 1, 20_000)
+    bits = toxicity.id_filter(spark.createDataFrame([(int(i),) for i in ids[:10_000]], "id bigint"))
+    found = toxicity.maybe_in(bits, ids)
+    assert found[:10_000].all() and found[10_000:].mean() < 0.01
+    assert not toxicity.maybe_in(toxicity.id_filter(spark.createDataFrame([], "id bigint")), ids).any()
+
+
+def test_ratio_bounds_are_never_too_low(spark):
+    rows = [(5, 7), (5 + toxicity.SLOTS, -toxicity.UNITS), (-1, 3 * toxicity.UNITS), (9, -toxicity.UNITS)]
+    bounds = toxicity.ratio_bounds(spark.createDataFrame(rows, "gram bigint, ratio bigint"))
+    assert (bounds[5], bounds[-1], bounds[9], bounds[6]) == (1, 3 * toxicity.STEPS, -toxicity.STEPS, 0)
+
+
+def test_ids_of_words_in_parts(monkeypatch):
+    rows = pa.array([["a", "bb", "a"], None, [], ["ccc"] * 5, ["bb", ""]], pa.list_(pa.string()))
+    for part in (1, 2, 3, 100):
+        monkeypatch.setattr(word_table, "PART_WORDS", part)
+        ids, counts = word_table.joined_ids(rows, lambda w: [len(w)] * len(w))
+        assert (ids.tolist(), counts.tolist()) == ([1, 2, 2, 1, *[3] * 15, 2, 2], [4, 0, 0, 15, 2])
+
+
 def test_rule_ensemble_on_unseen_texts(spark, odd_documents):
     rng = np.random.default_rng(4)
     rows = [(i, " ".join(rng.choice(BASE, 60) if i % 3 else ["spam!!"] * 60), int(i % 3 > 0)) for i in range(150)]

@@ -6,8 +6,8 @@
 * :func:`gate_stream` runs the quality rules on every arriving batch and keeps
   silver and quarantine outputs keyed by batch id; a uniqueness rule is judged
   over everything received so far.
-* :func:`merge_latest_stream` deduplicates each batch and merges it into a
-  silver table, keeping the latest version per key.
+* :func:`merge_latest_stream` stores each batch and merges those of a run into
+  a silver table, keeping the latest version per key.
 
 ``foreachBatch`` is at-least-once, so every batch output is written keyed by
 its batch id (or as a merge whose replay changes nothing): a replayed batch
@@ -143,18 +143,44 @@ def merge_latest_batch(spark: SparkSession, batch: DataFrame, target: str, key:
     _overwrite_partitions(b.hint("rebalance", "bucket"), target, "bucket")
 
 
+def _merge_arrived(spark: SparkSession, arrived: str, schema: StructType, target: str, key: str, ts: str, buckets: int) -> None:
+    """Merge the batches stored in ``arrived`` that ``target`` doesn't have yet, all in one pass.
+
+    The last batch merged is noted once the merge is complete, so whatever an
+    interrupted one left is merged again, which changes nothing else.
+    """
+    if not _exists(spark, arrived):
+        return
+    mark = f"{target}_merged"
+    done = spark.read.parquet(mark).agg(F.max("batch_id")).first()[0] if _exists(spark, mark) else -1
+    new = spark.read.schema(StructType([*schema, *StructType.fromDDL("batch_id bigint")])).parquet(arrived).filter(F.col("batch_id") > done)
+    last = new.agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        merge_latest_batch(spark, new.drop("batch_id"), target, key, ts, buckets)
+        spark.createDataFrame([(last,)], "batch_id bigint").write.mode("append").parquet(mark)
+
+
 def merge_latest_stream(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str, key: str, ts: str,
                         buckets: int | None = None) -> DataFrame:
     """Deduplicate arriving records and merge them into ``target``; returns the table read back.
 
+    New versions can belong to any bucket, so a merge for each batch would
+    rewrite the whole table as often as batches arrive.  Each batch is stored
+    in ``<target>_arrived`` instead, where a replay overwrites it, and the run
+    merges all of its batches at once.  Batches that a stopped run has stored
+    but not merged are merged by the next run.
+
     ``buckets`` defaults to the session's shuffle partitions, so the table's
     hash buckets follow the parallelism the cluster is configured for.
     """
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
+    arrived = f"{target}_arrived"
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_latest_batch(spark, batch, target, key, ts, buckets)
+        _overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id)), arrived, "batch_id")
 
     _run_available(stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint))
+    _merge_arrived(spark, arrived, stream.schema, target, key, ts, buckets)
     return spark.read.parquet(target).drop("bucket")

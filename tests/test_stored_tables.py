@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeshore.operators.changes import conflicting_keys, prune_history
 from lakeshore.operators.comparison import differing_ranges, range_checksums, table_differences
@@ -15,6 +17,7 @@ from lakeshore.plans import campaigns, customers, dimensions, reach
 from lakeshore.plans.common import current_txns
 from lakeshore.session import fresh_path
 from lakeshore.sources.deliveries import read_deliveries, write_deliveries
+from lakeshore.streaming import ingest
 from lakeshore.streaming.ingest import gate_batch, merge_latest_batch
 
 
@@ -163,6 +166,32 @@ def test_merge_rewrites_touched_buckets_only(spark):
     assert merged.count() == 1000 and [r["id"] for r in merged.filter("v != 'old'").collect()] == [5]
 
 
+def test_stream_merges_its_batches_in_one_pass(spark, monkeypatch):
+    src, target, checkpoint = (fresh_path(spark, name) for name in ("versions", "latest", "latest_checkpoint"))
+    merges, merge = [], ingest.merge_latest_batch
+
+    def run():
+        stream = ingest.landed_stream(spark, src, StructType.fromDDL("id bigint, ts int"), max_files_per_trigger=1)
+        return sorted(map(tuple, ingest.merge_latest_stream(spark, stream, target, checkpoint, "id", "ts", buckets=2).collect()))
+
+    def counted(*args):
+        merges.append(1)
+        if len(merges) == 1:
+            raise InterruptedError("stopped before the merge")
+        merge(*args)
+
+    monkeypatch.setattr(ingest, "merge_latest_batch", counted)
+    for ts in (2, 4, 1):
+        spark.createDataFrame([(0, ts), (ts, ts)], "id bigint, ts int").coalesce(1).write.mode("append").parquet(src)
+    with pytest.raises(InterruptedError):
+        run()
+    # the checkpoint has all batches by now; the next run merges what was stored
+    assert run() == [(0, 4), (1, 1), (2, 2), (4, 4)] and len(merges) == 2
+    assert run() == [(0, 4), (1, 1), (2, 2), (4, 4)] and len(merges) == 2
+    spark.createDataFrame([(0, 3), (1, 5)], "id bigint, ts int").coalesce(1).write.mode("append").parquet(src)
+    assert run() == [(0, 4), (1, 5), (2, 2), (4, 4)] and len(merges) == 3
+
+
 def test_clustered_files_are_skipped_despite_an_outlier(spark):
     # all rows but one lie close together; a filter for one value of either column needs less than half of the files
     path = fresh_path(spark, "clustered")

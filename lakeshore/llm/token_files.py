@@ -6,8 +6,8 @@ array of 16-bit (or, for larger vocabularies, 32-bit) integers, and the
 documents' borders in that array as an Elias-Fano code, so no 64-bit offset
 table is stored.  Blocks follow the order of the keys.
 
-Spark splits the texts where no token can cross, each batch encodes its
-distinct words once with the tokenizer and joins the ids back by position.
+Spark splits the texts at white space, each batch encodes its distinct words
+once with the tokenizer and joins the ids back by position.
 """
 
 from __future__ import annotations
@@ -34,22 +34,29 @@ REMEMBERED = 32
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: ASCII punctuation but for the apostrophe, which can start a contraction.
 MARKS = r"!-&(-/:-@\[-`{-~"
-WORD_BORDER = rf"[ \t\n\r]+|(?<=[{LETTERS}])(?=[{MARKS}])|(?<=[{MARKS}])(?=[{LETTERS}])"
+#: Where no token can cross, besides white space.
+MARK_BORDER = rf"(?<=[{LETTERS}])(?=[{MARKS}])|(?<=[{MARKS}])(?=[{LETTERS}])"
 BORDERS = "n:int,low_bits:int,low:binary,high:binary,samples:binary"
 
 
+def special_tokens(tokenizer: Tokenizer) -> list[str]:
+    return [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+
+
 @cache
 def word_encoder(path: str) -> Callable[[str], list[int]]:
-    """Token ids of a piece of text by the tokenizer file at ``path``.
+    """Token ids of a word, or of a text with special tokens, by the tokenizer file at ``path``.
 
-    Plain Latin words, which normalising can only lower, go straight to the
-    tokenizer's model.  Recent pieces are remembered unless they are long.
+    Words are cut between letters and marks.  Plain Latin pieces, which
+    normalising can only lower, go straight to the tokenizer's model.  Recent
+    pieces are remembered unless they are long.
     """
     tokenizer = Tokenizer.from_file(path)
+    special = special_tokens(tokenizer)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     as_character = {b: c for c, b in byte_characters().items()}
-    plain = re.compile(f"[{LETTERS}]+").fullmatch
+    plain, cut = re.compile(f"[{LETTERS}]+").fullmatch, re.compile(MARK_BORDER).split
 
     @lru_cache(maxsize=1 << 18)
     def encode_plain(word: str) -> list[int]:
@@ -60,20 +67,27 @@ def word_encoder(path: str) -> Callable[[str], list[int]]:
 
     encode_short = lru_cache(maxsize=1 << 17)(encode_any)
 
-    def encode(piece: str) -> list[int]:
+    def encode_piece(piece: str) -> list[int]:
         if plain(piece):
             return encode_plain(piece.lower())
         return (encode_short if len(piece) <= REMEMBERED else encode_any)(piece)
 
+    def encode(word: str) -> list[int]:
+        if plain(word):
+            return encode_plain(word.lower())
+        if any(token in word for token in special):
+            return encode_any(word)
+        return [i for piece in cut(word) for i in encode_piece(piece)]
+
     return encode
 
 
 def text_pieces(text: Column, whole_if: list[str]) -> Column:
-    """The text cut where no token can cross; texts with one of the strings ``whole_if`` stay whole."""
+    """The text cut at white space, which no token crosses; texts with one of the strings ``whole_if`` stay whole."""
     special = F.lit(False)
     for token in whole_if:
         special = special | F.contains(text, F.lit(token))
-    return F.when(special, F.array(text)).otherwise(F.split(text, WORD_BORDER))
+    return F.when(special, F.array(text)).otherwise(F.split(text, r"[ \t\n\r]+"))
 
 
 def write_token_files(documents: DataFrame, key: str, text: str, tokenizer: str, path: str, end_id: int = END_ID,
@@ -86,7 +100,7 @@ def write_token_files(documents: DataFrame, key: str, text: str, tokenizer: str,
     lie in order of their text.  NULL and empty texts have the end id alone.
     """
     loaded = Tokenizer.from_file(tokenizer)
-    special = [t.content for t in loaded.get_added_tokens_decoder().values()]
+    special = special_tokens(loaded)
     width = np.dtype("<u2" if max(loaded.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
     ordered = documents.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).repartitionByRange("key")
     pieces = ordered.sortWithinPartitions("key", "text").select("key", text_pieces(F.col("text"), special).alias("pieces"))

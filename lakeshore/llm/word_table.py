@@ -15,14 +15,16 @@ def joined_ids(words: pa.ListArray, encode: Callable[[str], list[int]]) -> tuple
     """Token ids of all rows in order, and the number of ids in each row.
 
     ``words`` has each row's words; NULL rows have none.  ``encode`` is called
-    once for each distinct word of ``PART_WORDS`` consecutive ones.
+    once for each distinct word, for ``PART_WORDS`` of them at a time.
     """
     lengths = np.asarray(words.value_lengths().fill_null(0), np.int64)
-    flat = words.flatten()
+    table = words.flatten().dictionary_encode()
+    parts = [pa.array([encode(w) for w in table.dictionary.slice(begin, PART_WORDS).to_pylist()], pa.list_(pa.uint32()))
+             for begin in range(0, len(table.dictionary), PART_WORDS)]
+    known = pa.concat_arrays([pa.array([], pa.list_(pa.uint32())), *parts])
     ids, sizes = [np.empty(0, np.uint32)], [np.zeros(1, np.int64)]
-    for begin in range(0, len(flat), PART_WORDS):
-        table = flat.slice(begin, PART_WORDS).dictionary_encode()
-        found = pa.array([encode(w) for w in table.dictionary.to_pylist()], pa.list_(pa.uint32())).take(table.indices)
+    for begin in range(0, len(table), PART_WORDS):
+        found = known.take(table.indices.slice(begin, PART_WORDS))
         ids.append(np.asarray(found.flatten(), np.uint32))
         sizes.append(np.asarray(found.value_lengths(), np.int64))
     row_ends = np.cumsum(np.concatenate(sizes))[np.cumsum(lengths)]

@@ -265,6 +265,13 @@ def test_ids_of_words_in_parts(monkeypatch):
         assert (ids.tolist(), counts.tolist()) == ([1, 2, 2, 1, *[3] * 15, 2, 2], [4, 0, 0, 15, 2])
 
 
+def test_each_distinct_word_is_encoded_once(monkeypatch):
+    monkeypatch.setattr(word_table, "PART_WORDS", 2)
+    encoded = []
+    word_table.joined_ids(pa.array([["a", "b", "c"], ["a", "c", "b", "a"]]), lambda w: encoded.append(w) or [1])
+    assert sorted(encoded) == ["a", "b", "c"]
+
+
 def test_rule_ensemble_on_unseen_texts(spark, odd_documents):
     rng = np.random.default_rng(4)
     rows = [(i, " ".join(rng.choice(BASE, 60) if i % 3 else ["spam!!"] * 60), int(i % 3 > 0)) for i in range(150)]

@@ -20,6 +20,7 @@ import pyspark.sql.functions as F
 import tiktoken
 from pyspark.sql import Column, DataFrame
 
+from lakeshore.llm.arrow_memory import releasing
 from lakeshore.llm.columns import unused_name
 from lakeshore.llm.word_table import binary_rows, joined_ids
 
@@ -83,7 +84,7 @@ def encode_texts(documents: DataFrame, text: str, vocabulary: str, ids: str = "i
             yield batch.set_column(at, pa.field(ids, pa.binary()), binary_rows(values, lengths))
 
     schema = documents.drop(ids).withColumn(ids, F.lit(b"")).schema
-    return source.mapInArrow(encode, schema)
+    return source.mapInArrow(releasing(encode), schema)
 
 
 def decode_ids(tokens: DataFrame, ids: str, vocabulary: str, text: str = "decoded") -> DataFrame:
@@ -105,4 +106,4 @@ def decode_ids(tokens: DataFrame, ids: str, vocabulary: str, text: str = "decode
             texts = [str(data[a:b], "utf-8", "replace") for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
             yield batch.append_column(text, pa.array(texts, pa.string()))
 
-    return source.mapInArrow(decode, source.withColumn(text, F.lit("")).schema)
+    return source.mapInArrow(releasing(decode), source.withColumn(text, F.lit("")).schema)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame
 
 from lakeshore.session import work_dir
 
+#: Edges for which a round is stored in one more partition, once there is one for each core.
+PARTITION_EDGES = 1_000_000
+
 
 def _hubs(edges: DataFrame) -> DataFrame:
     """Each edge (u, v) with ``hub``, the smallest node among u and its neighbours."""
@@ -33,9 +38,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has long columns ``u`` and ``v``; loops and rows with a NULL are
     ignored, repeated edges are fine.  No node's neighbours are ever gathered:
     each step is a minimum per node joined back to the edges.  Every round is
-    checkpointed to the shared folder, so a lost executor costs one round.
+    checkpointed to the shared folder, so a lost executor costs one round.  Its
+    files go by the number of edges, not of shuffle partitions: rounds are many
+    and most graphs small.
     """
     work_dir(edges.sparkSession)
+    cores = edges.sparkSession.sparkContext.defaultParallelism
     current = edges.select("u", "v").filter("u != v").distinct().checkpoint()
     before = None
     while True:
@@ -43,5 +51,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if state == before or state[0] == 0:
             break
         before = state
-        current = _small_star(_large_star(current)).checkpoint()
+        partitions = max(cores, math.ceil(state[0] / PARTITION_EDGES))
+        current = _small_star(_large_star(current)).coalesce(partitions).checkpoint()
     return current.select(F.col("u").alias("node"), F.col("v").alias("root")).unionAll(current.select("v", "v")).distinct()

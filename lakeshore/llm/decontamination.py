@@ -26,6 +26,7 @@ import pyspark.sql.functions as F
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from lakeshore.llm.arrow_memory import releasing
 from lakeshore.llm.columns import unused_name
 from lakeshore.llm.fm_index import FmIndex
 
@@ -124,7 +125,7 @@ def _search_pass(documents: DataFrame, text: str, found: str, phrases: Phrases)
             at = batch.schema.get_field_index(found)
             yield batch.set_column(at, pa.field(found, kind), pa.array(rows, kind))
 
-    return documents.mapInArrow(search, documents.schema)
+    return documents.mapInArrow(releasing(search), documents.schema)
 
 
 def benchmark_blocks(benchmark: DataFrame, item: str, text: str, block_words: int) -> Iterator[list[tuple[str | None, list[bytes]]]]:

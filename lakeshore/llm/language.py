@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, Window
 
+from lakeshore.llm.arrow_memory import releasing
 from lakeshore.llm.byte_gru import ByteGru, windows
 from lakeshore.llm.columns import unused_name
 
@@ -111,4 +112,4 @@ def identify_languages(documents: DataFrame, text: str, model: LanguageModel) ->
             yield batch.set_column(at, pa.field(found, kind), value)
 
     schema = documents.drop(found).withColumn(found, F.struct(F.lit("").alias("predicted"), F.lit(0.0).alias("score"))).schema
-    return source.mapInArrow(label, schema)
+    return source.mapInArrow(releasing(label), schema)

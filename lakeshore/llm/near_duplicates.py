@@ -24,6 +24,7 @@ import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame
 
 from lakeshore.llm import shingles as sh
+from lakeshore.llm.arrow_memory import releasing
 from lakeshore.llm.components import connected_components
 from lakeshore.session import fresh_path
 
@@ -118,7 +119,7 @@ def near_duplicate_groups(documents: DataFrame, key: str, text: str, min_percent
     keyed = documents.select(F.col(key).alias("id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
     id_type = keyed.schema["id"].dataType.simpleString()
     stored = fresh_path(spark, "sketches")
-    keyed.mapInArrow(_sketches, f"id {id_type}, text_key bigint, n_shingles bigint, node bigint, bands array<bigint>").write.parquet(stored)
+    keyed.mapInArrow(releasing(_sketches), f"id {id_type}, text_key bigint, n_shingles bigint, node bigint, bands array<bigint>").write.parquet(stored)
     sketches = spark.read.parquet(stored)
 
     candidates = _candidate_groups(sketches)
@@ -128,7 +129,7 @@ def near_duplicate_groups(documents: DataFrame, key: str, text: str, min_percent
         F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     wanted = members.join(blocks, "root").select("root", "node", "blocks", F.col("at.id").alias("at_id"), F.col("at.text_key").alias("at_key"))
     texts = keyed.join(wanted, F.col("id").eqNullSafe(F.col("at_id")) & (F.col("text_key") == F.col("at_key")))
-    sets = texts.select("root", "node", "blocks", "text").mapInArrow(_full_sets, "root bigint, node bigint, blocks int, shingles binary")
+    sets = texts.select("root", "node", "blocks", "text").mapInArrow(releasing(_full_sets), "root bigint, node bigint, blocks int, shingles binary")
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     pairs = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "root", F.least(block, "other").alias("i"), F.greatest(block, "other").alias("j"), "node", "shingles")

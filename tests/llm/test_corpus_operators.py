@@ -19,6 +19,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from lakeshore.llm import (bpe, decontamination, elias_fano, language, licenses, near_duplicates, quality_rules, rule_ensemble, sharding,
                            token_files, toxicity, word_table)
+from lakeshore.llm.arrow_memory import releasing
 from lakeshore.llm.byte_gru import ByteGru
 from lakeshore.llm.components import connected_components
 from lakeshore.llm.fm_index import FmIndex
@@ -146,6 +147,43 @@ def test_components_of_a_long_chain(spark):
     assert {tuple(r) for r in connected_components(edges).collect()} == {(i, 0) for i in range(51)} | {(90, 80), (80, 80)}
 
 
+def test_component_rounds_are_stored_in_few_files(spark, monkeypatch):
+    stored = []
+
+    def checkpoint(frame, *args, original=type(spark.range(0)).checkpoint):
+        stored.append(original(frame, *args))
+        return stored[-1]
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", checkpoint)
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = {tuple(r) for r in connected_components(spark.range(20).selectExpr("id + 1 as u", "id as v")).collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert found == {(i, 0) for i in range(21)}
+    assert len(stored) > 2 and max(s.rdd.getNumPartitions() for s in stored[1:]) <= spark.sparkContext.defaultParallelism
+
+
+def test_freed_arrow_memory_leaves_the_worker():
+    def held() -> int:
+        with open("/proc/self/status") as status:
+            return int(re.search(r"RssAnon:\s+(\d+)", status.read())[1]) // 1024
+
+    def work(batches):
+        for batch in batches:
+            parts = [pa.array(np.ones(1 << 14)).take(pa.array(np.arange(1 << 14))) for _ in range(2000)]
+            del parts
+            yield batch
+
+    before = held()
+    assert len(list(releasing(work)(iter([pa.record_batch({"n": [1]})])))) == 1
+    assert held() - before < 60
+
+
 def test_bpe_matches_the_tokenizer_and_round_trips(odd_documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)

merchant_pairs: bring each basket together in one shuffle

Symptom: merchant_pairs wrote 109 MB and read 130 MB of shuffle data for 1.26 million transactions.
Evidence: Distinct merchants were shuffled by account, day and merchant, then again by account and day for a self-join that read them twice; most baskets hold one merchant and were moved for nothing.
Fix: One aggregation collects each basket's distinct merchants, repeats dropped before the shuffle, and pairs are made from that sorted list without a join.
Effect: at 1 GB of input CPU 400 -> 386 s, shuffle 1.53 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 638 -> 436 MB; at 6 GB of input CPU 2110 -> 1648 s, shuffle 10.02 -> 7.78 GB, spill 6.56 -> 5.44 GB, read 1.19 -> 1.19 GB, longest task 55 -> 66 s, peak JVM execution memory of a task 1476 -> 1611 MB; with hot keys, at 1 GB of input CPU 648 -> 632 s, shuffle 2.11 -> 1.94 GB, spill 1.23 -> 1.16 GB, read 0.20 -> 0.20 GB, longest task 40 -> 42 s, peak JVM execution memory of a task 805 -> 604 MB.

@@ -91,16 +91,17 @@ def item_pairs(df: DataFrame, basket: Sequence[str], item: str, a: str = "item_a
                out: str = "baskets") -> DataFrame:
     """Unordered item pairs sharing a basket, with the number of such baskets.
 
-    Items are first reduced to distinct (basket, item) rows, then joined within
-    the basket on ``a < b`` and counted with partial aggregation.  The number of
-    rows produced per basket is the number of pairs it contains, which is the
-    output itself; adaptive execution splits an oversized basket partition
-    across tasks in the join.
+    One shuffle brings each basket's distinct items together in a sorted list,
+    repeats being dropped before it; the list then pairs every item with those
+    after it, row by row, and pairs are counted with partial aggregation.  The
+    number of rows produced per basket is the number of pairs it contains, which
+    is the output itself.  Baskets with a NULL in their key have no pairs.
     """
-    items = df.filter(F.col(item).isNotNull()).select(*basket, item).distinct()
-    left = items.select(*basket, F.col(item).alias(a))
-    right = items.select(*basket, F.col(item).alias(b))
-    pairs = left.join(right, list(basket), "inner").filter(F.col(a) < F.col(b))
+    for c in (*basket, item):
+        df = df.filter(F.col(c).isNotNull())
+    items = df.groupBy(*basket).agg(F.array_sort(F.collect_set(item)).alias("__items"))
+    firsts = items.filter(F.size("__items") > 1).select("__items", F.posexplode("__items").alias("__pos", a))
+    pairs = firsts.select(a, F.explode(F.slice("__items", F.col("__pos") + 2, F.size("__items"))).alias(b))
     return pairs.groupBy(a, b).agg(F.count("*").alias(out))
 
 

@@ -43,6 +43,13 @@ def test_hot_account_series_is_segmented(spark, sf001, plan_of):
     assert any("__seg" in line for line in exchanges)
 
 
+def test_merchant_pairs_shuffle_each_basket_once(spark, sf001, plan_of):
+    p = plan_of(transactions.merchant_pairs(spark, sf001))
+    exchanges = [line for line in p.splitlines() if line.startswith("Arguments: hashpartitioning(")]
+    assert [line.split("(")[1].split("#")[0] for line in exchanges] == ["txn_id", "account_id", "merchant_a"]
+    assert "Join" not in p
+
+
 def test_positions_broadcast_only_the_offsets(spark, sf001, capsys):
     capsys.readouterr()
     transactions.sorted_txns_by_amount(spark, sf001).explain(mode="extended")

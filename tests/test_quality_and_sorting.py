@@ -70,6 +70,13 @@ def test_missing_ids_and_pairs(spark):
     assert got == [("a", "b", 2), ("a", "c", 1), ("b", "c", 1)]
 
 
+def test_pairs_leave_out_baskets_without_a_full_key(spark):
+    rows = [(1, "x", "b"), (1, "x", "a"), (1, "x", ""), (None, "x", "a"), (None, "x", "b"), (2, None, "a"), (2, None, "b"), (3, "x", "a"), (3, "x", "a")]
+    baskets = spark.createDataFrame(rows, "k int, d string, m string")
+    assert sorted(map(tuple, J.item_pairs(baskets, ["k", "d"], "m").collect())) == [("", "a", 1), ("", "b", 1), ("a", "b", 1)]
+    assert J.item_pairs(baskets.filter("k > 3"), ["k", "d"], "m").count() == 0
+
+
 def test_encryption_round_trip(spark):
     df = spark.createDataFrame([(1, "a@b.io"), (2, None)], "id int, email string")
     key = "0123456789abcdef"

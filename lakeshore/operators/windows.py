@@ -168,13 +168,19 @@ def fill_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str], col: s
     d, part = _segmented(df, keys, segment)
     inner = Window.partitionBy(*part).orderBy(*_order_cols(order)).rowsBetween(UNB, 0)
     d = d.withColumns({"__lcnt": F.count(col).over(inner), "__llast": F.last(col, ignorenulls=True).over(inner)})
-    summary = d.groupBy(*part).agg(
-        F.count(col).alias("__scnt"),
-        F.max_by(col, F.when(F.col(col).isNotNull(), _order_struct(order))).alias("__slast"))
+    # rows without a key see only their own segment; without them, rows and summary read the same shuffle
+    keyless = F.lit(False)
+    for k in keys:
+        keyless = keyless | F.col(k).isNull()
+    series = d.filter(~keyless)
+    summary = series.groupBy(*part).agg(F.min("__lcnt").alias("__sfirst"), F.max("__lcnt").alias("__scnt"),
+                                        F.max_by("__llast", "__lcnt").alias("__slast"))
     before = Window.partitionBy(*keys).orderBy("__seg").rowsBetween(UNB, -1)
-    carry = summary.select(*part, F.coalesce(F.sum("__scnt").over(before), F.lit(0)).alias("__ccnt"),
+    carry = summary.select(*part, "__sfirst", F.coalesce(F.sum("__scnt").over(before), F.lit(0)).alias("__ccnt"),
                            F.last("__slast", ignorenulls=True).over(before).alias("__clast"))
-    j = _join_carry(d, carry, part)
+    if not run_no:
+        carry = carry.filter("__sfirst = 0")  # a segment that begins with a value needs none from before
+    j = _join_carry(series, carry.drop("__sfirst"), part).unionByName(d.filter(keyless), allowMissingColumns=True)
     out = [*df.columns]
     exprs = []
     if run_no:

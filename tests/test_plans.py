@@ -43,6 +43,13 @@ def test_hot_account_series_is_segmented(spark, sf001, plan_of):
     assert any("__seg" in line for line in exchanges)
 
 
+def test_currency_fill_shuffles_its_series_once(spark, sf001):
+    filled = transactions.currency_forward_fill(spark, sf001)
+    filled.collect()
+    final = filled._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert any("ReusedExchange" in line and "__seg" in line for line in final.splitlines())
+
+
 def test_merchant_pairs_shuffle_each_basket_once(spark, sf001, plan_of):
     p = plan_of(transactions.merchant_pairs(spark, sf001))
     exchanges = [line for line in p.splitlines() if line.startswith("Arguments: hashpartitioning(")]

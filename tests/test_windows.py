@@ -46,6 +46,20 @@ def test_fill_groups_and_forward_fill_segmented(spark):
     assert _sorted(f, ["id", "filled"]) == _sorted(b, ["id", "v2"])
 
 
+def test_fill_of_rows_without_key_or_value(spark):
+    # segments of ten: a value reaches later segments of its key, and rows without a key only their own segment
+    rows = [(1, 1, 5, "USD"), (2, 1, 6, None), (3, 1, 25, None), (4, 1, 26, ""), (5, 1, 31, None), (6, 2, 7, None), (7, 2, 18, None),
+            (8, None, 3, "EUR"), (9, None, 4, None), (10, None, 15, None), (11, 1, None, None), (12, 3, None, "GBP"), (13, 3, 2, None)]
+    df = spark.createDataFrame(rows, "id long, k long, t long, c string")
+    seg = F.floor(F.col("t") / 10)
+    filled = {1: "USD", 2: "USD", 3: "USD", 4: "", 5: "", 6: None, 7: None, 8: "EUR", 9: "EUR", 10: None, 11: None, 12: "GBP", 13: "GBP"}
+    assert dict(W.forward_fill(df, ["k"], ["t", "id"], "c", "f", segment=seg).select("id", "f").collect()) == filled
+    runs = W.fill_groups(df, ["k"], ["t", "id"], "c", "n", "f", segment=seg).select("id", "n", "f").collect()
+    assert {r["id"]: r["f"] for r in runs} == filled
+    assert {r["id"]: r["n"] for r in runs} == {1: 1, 2: 1, 3: 1, 4: 2, 5: 2, 6: 0, 7: 0, 8: 1, 9: 1, 10: 0, 11: 0, 12: 1, 13: 1}
+    assert W.forward_fill(df.filter("id > 99"), ["k"], ["t", "id"], "c", "f", segment=seg).count() == 0
+
+
 def test_neighbours_segmented(spark):
     df = _series(spark, 4)
     seg = F.floor(F.col("t") / 3)
